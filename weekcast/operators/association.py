@@ -26,6 +26,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weekcast.session import ensure_checkpoint_dir
+
 # The per-pair solver runs in Python workers; ship this module's code with the
 # task so that workers need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -201,6 +203,7 @@ def phik_pairs(chi: DataFrame) -> DataFrame:
 
 def phik_matrix(rows: DataFrame, cols: Sequence[str], bins: int = BINS) -> DataFrame:
     """Long symmetric matrix (col_a, col_b, phik) including the diagonal."""
+    ensure_checkpoint_dir(rows.sparkSession)
     binned = bin_columns(rows, cols, bins)
     chi = chi_square(contingency_cells(binned, cols)).checkpoint()
     upper = phik_pairs(chi).checkpoint()

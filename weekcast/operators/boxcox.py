@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weekcast.session import ensure_checkpoint_dir
+
 SHIFT = 1e-6
 COARSE = (0.5, 40)
 ZOOM_POINTS = 10
@@ -49,6 +51,7 @@ def _evaluate(rows: DataFrame, groups: list[str], centers: DataFrame, step: floa
 
 def boxcox_lambda(values: DataFrame, groups: Sequence[str], x: str) -> DataFrame:
     """Per group: n, shift, lambda (NULL when undefined) for the non-NULL ``x``."""
+    ensure_checkpoint_dir(values.sparkSession)
     groups = list(groups)
     obs = values.filter(F.col(x).isNotNull()).select(*groups, F.col(x).cast("double").alias("_x"))
     stats = obs.groupBy(*groups).agg(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -26,30 +27,38 @@ def build_session(master: str | None = None, app_name: str = "weekcast", **conf:
     return builder.getOrCreate()
 
 
+_LOCAL_DIRS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written tables.
 
-    Read from ``spark.checkpoint.dir``; the SparkContext's checkpoint directory is
-    used when only that is set. Raises when neither is configured, because a
-    machine-local folder would not survive the loss of an executor.
+    Read from ``spark.checkpoint.dir``, else the SparkContext's checkpoint
+    directory. A session running in local mode with neither set gets a fresh
+    temporary folder (on one machine that folder is shared by every task); on a
+    cluster an unset folder is an error, because a machine-local path would not
+    survive the loss of an executor.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an object store or HDFS path)"
-        )
+        sc = spark.sparkContext
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "(for example an object store or HDFS path)"
+            )
+        key = sc.applicationId
+        if key not in _LOCAL_DIRS:
+            _LOCAL_DIRS[key] = tempfile.mkdtemp(prefix="weekcast-")
+        path = _LOCAL_DIRS[key]
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path.rstrip("/") + "/rdd-checkpoints")
     return path.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure the SparkContext checkpoints into the shared folder."""
-    base = shared_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(base + "/rdd-checkpoints")
-    return base
+    return shared_dir(spark)
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
