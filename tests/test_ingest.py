@@ -152,3 +152,28 @@ def test_procurement_helpers(spark):
     assert stats[(None, "arrival_diff")]["mean"] == 4.0 and stats[(None, "arrival_diff")]["std"] is None
     feats = proc.pairwise_features(df, [("arrival_diff", "ratio", "order_month"), ("order_month", "ratio", "arrival_diff")]).collect()
     assert feats[1]["order_month_ratio_arrival_diff"] is None  # zero divisor
+
+
+def test_wide_csv_binds_roles_by_position(spark, scratch):
+    from weekcast.sources.workbook import read_wide_csv
+
+    header = ['"Period_year"', '"Period_week"', '"Period_month"', '"Sales, roubles"'] + [f'"c{i}"' for i in range(4, 37)]
+    values = ["2019.0", "53", "2018-12-31", "41535567.338999964"] + ["0"] * 33
+    values[14], values[31], values[33], values[36] = "25.5", " ", "0.0", "7"
+    path = os.path.join(scratch, "wide.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write(",".join(header) + "\n" + ",".join(values) + "\n")
+    r = read_wide_csv(spark, path).collect()[0]
+    assert (r["year"], r["week_no"], r["week_start"]) == (2019, 52, dt.date(2018, 12, 31))
+    assert (r["sales"], r["illness"], r["tv_spend"], r["digital_spend"], r["search_volume"]) == (
+        41535567.338999964, 25.5, 0.0, 0.0, 7.0)
+
+
+def test_relabel_long_and_wide(spark):
+    from weekcast.operators.features import relabel
+
+    df = spark.createDataFrame([("feature_week", 1.0), ("other", 2.0)], "feature string, phi double")
+    names = [r["feature"] for r in relabel(df, column="feature").collect()]
+    assert names == ["номер недели", "other"]
+    wide = spark.createDataFrame([(1, 2)], "feature_week int, x int")
+    assert relabel(wide).columns == ["номер недели", "x"]
