@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekcast.functions.exprs import format_week, ratio
-from weekcast.operators.anchor import anchors, scoring_rows, with_stand_in_rows
-from weekcast.operators.features import illness_features, sales_features
+from weekcast.operators import seasonal
+from weekcast.operators.features import illness_feature_columns, sales_feature_columns
 from weekcast.operators.series import ILLNESS_HORIZONS, SALES_HORIZONS
 from weekcast.operators.trees import Ensemble, ensemble_walk_expr, model_name
 
@@ -61,12 +61,37 @@ def _finish(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def scoring_table(panel: DataFrame, y: str, feature_columns, keys: Sequence[str]) -> DataFrame:
+    """One row per series with an anchor: anchor level and the scoring row's features.
+
+    Computed in the same single window pass as the features themselves: each
+    row carries the features its successor would have (shift 1) and the
+    series' last observable week; keeping the row at that week gives the
+    anchor, whether or not a real next row exists.
+    """
+    from weekcast.operators.series import series_window
+
+    w = series_window(keys)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    observable = F.col(y).isNotNull() & F.lag(y, 1).over(w).isNotNull()
+    cols = feature_columns(w)
+    marked = panel.select(
+        *keys,
+        "week_start",
+        F.col(y).alias("anchor_sales"),
+        F.max(F.when(observable, F.col("week_start"))).over(whole).alias("_anchor"),
+        *[c.alias(n) for n, c in cols.items()],
+    )
+    return marked.filter(F.col("week_start") == F.col("_anchor")).withColumnRenamed("week_start", "anchor_week").drop(
+        "_anchor"
+    )
+
+
 def forecast_sales(panel: DataFrame, bank: dict[str, Ensemble], horizons: int = SALES_HORIZONS,
                    prefix: str = "sales", keys: Sequence[str] = ("series_id",)) -> DataFrame:
     """Revenue forecasts 1..horizons weeks past each series' anchor."""
-    a = anchors(panel, "sales", keys)
-    feats = sales_features(with_stand_in_rows(panel, a, keys), keys)
-    rows = scoring_rows(feats, a, keys)
+    p = seasonal.with_profile_arrays(panel, "sales", keys)
+    rows = scoring_table(p, "sales", lambda w: sales_feature_columns(w, keys, shift=1), keys)
     scored = horizon_predictions(rows, bank, prefix, horizons, [*keys, "anchor_week", "anchor_sales"])
     return _finish(scored, keys)
 
@@ -74,9 +99,8 @@ def forecast_sales(panel: DataFrame, bank: dict[str, Ensemble], horizons: int =
 def forecast_illness(panel: DataFrame, bank: dict[str, Ensemble], horizons: int = ILLNESS_HORIZONS,
                      prefix: str = "illness", keys: Sequence[str] = ("series_id",)) -> DataFrame:
     """Illness forecasts; the same-week mean is filled from all years on the scored row."""
-    a = anchors(panel, "illness", keys)
-    feats = illness_features(with_stand_in_rows(panel, a, keys), keys, fill_missing=True)
-    rows = scoring_rows(feats, a, keys)
+    p = seasonal.with_profile_arrays(panel, "illness", keys)
+    rows = scoring_table(p, "illness", lambda w: illness_feature_columns(w, keys, fill_missing=True, shift=1), keys)
     scored = horizon_predictions(rows, bank, prefix, horizons, [*keys, "anchor_week", "anchor_sales"])
     return _finish(scored, keys)
 
@@ -87,38 +111,49 @@ def closed_form_forecast(panel: DataFrame, horizons: int = SALES_HORIZONS,
 
     slope = covar_pop(x, y) / var_pop(x) over rows with both present; the
     prediction falls back to the mean target when the slope or the scored x is
-    missing. All of it is built-in aggregation: no model object is needed.
+    missing. Training pairs, the anchor and the scoring row's x all come from
+    one window pass and one grouped aggregation per (series, horizon), so the
+    whole forecast needs no join and no shuffle beyond the panel's own.
     """
-    a = anchors(panel, y, keys)
-    feats = sales_features(with_stand_in_rows(panel, a, keys), keys, y=y, horizons=horizons)
+    from weekcast.operators.series import series_window
+
+    w = series_window(keys)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    p = seasonal.with_profile_arrays(panel, y, keys)
+    now = sales_feature_columns(w, keys, y, horizons)
+    nxt = sales_feature_columns(w, keys, y, horizons, shift=1)
+    observable = F.col(y).isNotNull() & F.lag(y, 1).over(w).isNotNull()
+    is_anchor = F.col("week_start") == F.max(F.when(observable, F.col("week_start"))).over(whole)
     pairs = F.array(
         *[
             F.struct(
                 F.lit(h).alias("horizon"),
-                F.col(f"feature_mean_week_norm_{h - 1}").alias("x"),
-                F.col(f"target_{h}").alias("y"),
+                now[f"feature_mean_week_norm_{h - 1}"].alias("x"),
+                now[f"target_{h}"].alias("y"),
+                nxt[f"feature_mean_week_norm_{h - 1}"].alias("x_next"),
             )
             for h in range(1, horizons + 1)
         ]
     )
-    long = feats.select(*keys, "week_start", F.inline(pairs))
+    rows = p.select(*keys, "week_start", F.col(y).alias("_level"), is_anchor.alias("_anchor"), pairs.alias("_p"))
+    long = rows.select(*keys, "week_start", "_level", "_anchor", F.inline("_p"))
     both = F.col("x").isNotNull() & F.col("y").isNotNull()
     xs, ys = F.when(both, F.col("x")), F.when(both, F.col("y"))
+    at_anchor = F.col("_anchor")
     fits = long.groupBy(*keys, "horizon").agg(
         F.count(F.when(both, 1)).alias("n_train"),
         ratio(F.covar_pop(xs, ys), F.var_pop(xs)).alias("slope"),
         F.avg(xs).alias("_mx"),
         F.avg(ys).alias("_my"),
-    )
-    anchored = a.filter(F.col("anchor_week").isNotNull()).select(*keys, "anchor_week", "anchor_sales", "scoring_week")
-    scored_x = long.join(anchored, list(keys)).filter(F.col("week_start") == F.col("scoring_week"))
-    out = fits.join(scored_x.select(*keys, "horizon", F.col("x").alias("x_score"), "anchor_week", "anchor_sales"),
-                    [*keys, "horizon"])
+        F.max(F.when(at_anchor, F.col("week_start"))).alias("anchor_week"),
+        F.max(F.when(at_anchor, F.col("_level"))).alias("anchor_sales"),
+        F.max(F.when(at_anchor, F.col("x_next"))).alias("x_score"),
+    ).filter(F.col("anchor_week").isNotNull())
     intercept = F.col("_my") - F.col("slope") * F.col("_mx")
     line = intercept + F.col("slope") * F.col("x_score")
     growth = F.when(F.col("slope").isNull() | F.col("x_score").isNull(), F.col("_my")).otherwise(line)
     week_start = F.date_add(F.col("anchor_week"), F.col("horizon") * 7)
-    return out.select(
+    return fits.select(
         *keys,
         F.col("horizon").cast("int"),
         week_start.alias("week_start"),

@@ -76,3 +76,37 @@ def loo_mean(measure: str, fill_missing: bool = False) -> Column:
     if fill_missing:
         return F.when(x.isNull(), ratio(e["s"], e["c"])).otherwise(loo)
     return loo
+
+
+def profile_arrays(measure: str, keys: Sequence[str] = ("series_id",)) -> tuple[Column, Column]:
+    """Per-series sums and non-NULL counts of ``measure`` for weeks 1..52 as arrays.
+
+    Built from unbounded window aggregates over the series, so they are computed
+    in the same Window node (and the same shuffle) as the lag features instead
+    of a separate aggregation and join.
+    """
+    from pyspark.sql import Window
+
+    whole = Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    week = F.col("week_no")
+    sums = F.array(*[F.sum(F.when(week == k, F.col(measure))).over(whole) for k in range(1, WEEKS_PER_YEAR + 1)])
+    counts = F.array(*[F.count(F.when(week == k, F.col(measure))).over(whole) for k in range(1, WEEKS_PER_YEAR + 1)])
+    return sums, counts
+
+
+def with_profile_arrays(df: DataFrame, measure: str, keys: Sequence[str] = ("series_id",)) -> DataFrame:
+    """Adds ``_sum_<measure>`` and ``_count_<measure>`` profile arrays to every row."""
+    sums, counts = profile_arrays(measure, keys)
+    return df.withColumns({f"_sum_{measure}": sums, f"_count_{measure}": counts})
+
+
+def array_entry(values: Column, week: Column) -> Column:
+    """Entry ``week`` (1..52) of a profile array, NULL outside that range."""
+    return F.when((week >= 1) & (week <= WEEKS_PER_YEAR), F.try_element_at(values, week.cast("int")))
+
+
+def array_mean(sums: Column, counts: Column, week: Column, wrap: bool = False) -> Column:
+    """All-years mean at ``week``; NULL past week 52 unless wrapped, or when never observed."""
+    if wrap:
+        week = F.pmod(week - 1, F.lit(WEEKS_PER_YEAR)) + 1
+    return ratio(array_entry(sums, week), array_entry(counts, week))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from weekcast.operators import features as feat
 from weekcast.operators import seasonal, series
-from weekcast.operators.anchor import anchors, scoring_rows, with_stand_in_rows
+from weekcast.operators.anchor import anchors
 from weekcast.plans.common import output_dir, panel, raw_panel, stage
 from weekcast.sources.panel import delivery_quality
 
@@ -138,21 +138,24 @@ def last_observed_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_origin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Anchor level and the scoring row's features, stand-in rows added where needed."""
-    p = panel(spark, data_dir)
-    a = anchors(p, "sales")
-    ext = with_stand_in_rows(p, a)
-    feats = feat.sales_features(ext, carry=("stand_in",))
-    rows = scoring_rows(feats, a)
-    return rows.select(
-        "series_id",
-        "anchor_week",
-        "anchor_sales",
-        "scoring_week",
-        F.col("week_no").alias("scoring_week_no"),
-        "stand_in",
-        "feature_mean_week_norm_0",
-        "feature_illnesses",
+    """Anchor level and the scoring row's features (a stand-in row where none follows)."""
+    from weekcast.operators.forecast import scoring_table
+
+    def columns(w):
+        cols = feat.sales_feature_columns(w, ["series_id"], shift=1)
+        nxt = F.lead("week_start", 1).over(w)
+        return {
+            "scoring_week": F.coalesce(nxt, F.date_add(F.col("week_start"), 7)),
+            "scoring_week_no": feat.scoring_week_no(w),
+            "stand_in": nxt.isNull(),
+            "feature_mean_week_norm_0": cols["feature_mean_week_norm_0"],
+            "feature_illnesses": cols["feature_illnesses"],
+        }
+
+    p = seasonal.with_profile_arrays(panel(spark, data_dir), "sales")
+    return scoring_table(p, "sales", columns, ["series_id"]).select(
+        "series_id", "anchor_week", "anchor_sales", "scoring_week", "scoring_week_no", "stand_in",
+        "feature_mean_week_norm_0", "feature_illnesses",
     )
 
 
