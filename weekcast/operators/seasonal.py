@@ -94,10 +94,29 @@ def profile_arrays(measure: str, keys: Sequence[str] = ("series_id",)) -> tuple[
     return sums, counts
 
 
-def with_profile_arrays(df: DataFrame, measure: str, keys: Sequence[str] = ("series_id",)) -> DataFrame:
-    """Adds ``_sum_<measure>`` and ``_count_<measure>`` profile arrays to every row."""
-    sums, counts = profile_arrays(measure, keys)
-    return df.withColumns({f"_sum_{measure}": sums, f"_count_{measure}": counts})
+def with_profile_arrays(df: DataFrame, measure: str, keys: Sequence[str] = ("series_id",),
+                        mode: str = "window") -> DataFrame:
+    """Adds ``_sum_<measure>`` and ``_count_<measure>`` profile arrays to every row.
+
+    ``mode="join"`` aggregates the profile per series with a code-generated hash
+    aggregate and joins it back on the series key (both sides share the series
+    partitioning, so the join adds no shuffle of the panel rows, though the
+    profile branch reads its few columns separately). ``mode="window"`` computes
+    it as unbounded window aggregates in the same pass as the lag features.
+    """
+    if mode == "window":
+        sums, counts = profile_arrays(measure, keys)
+        return df.withColumns({f"_sum_{measure}": sums, f"_count_{measure}": counts})
+    week = F.col("week_no")
+    prof = df.groupBy(*keys).agg(
+        F.array(*[F.sum(F.when(week == k, F.col(measure))) for k in range(1, WEEKS_PER_YEAR + 1)]).alias(
+            f"_sum_{measure}"
+        ),
+        F.array(*[F.count(F.when(week == k, F.col(measure))) for k in range(1, WEEKS_PER_YEAR + 1)]).alias(
+            f"_count_{measure}"
+        ),
+    )
+    return df.join(prof, list(keys), "left")
 
 
 def array_entry(values: Column, week: Column) -> Column:
