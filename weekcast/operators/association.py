@@ -95,7 +95,7 @@ def chi_square(cells: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # chi-square -> phi-K for one pair (runs inside a grouped pandas function)
 
-_GL_X, _GL_W = np.polynomial.legendre.leggauss(48)
+_GL_X, _GL_W = np.polynomial.legendre.leggauss(32)
 
 # Chebyshev coefficients of the complementary error function approximation
 # erfc(z) ~ t * exp(-z^2 + P(t)), t = 1 / (1 + z / 2), fractional error < 1.2e-7
@@ -155,7 +155,7 @@ def _pearson(observed: np.ndarray, expected: np.ndarray) -> float:
     return float(np.sum((observed[mask] - expected[mask]) ** 2 / expected[mask]))
 
 
-RHO_GRID = 501
+RHO_GRID = 201
 
 
 @lru_cache(maxsize=64)

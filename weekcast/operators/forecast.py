@@ -61,30 +61,32 @@ def _finish(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def scoring_table(panel: DataFrame, y: str, feature_columns, keys: Sequence[str]) -> DataFrame:
+def scoring_table(panel: DataFrame, y: str, feature_stages, keys: Sequence[str]) -> DataFrame:
     """One row per series with an anchor: anchor level and the scoring row's features.
 
     Computed in the same single window pass as the features themselves: each
     row carries the features its successor would have (shift 1) and the
     series' last observable week; keeping the row at that week gives the
-    anchor, whether or not a real next row exists.
+    anchor, whether or not a real next row exists. Only anchor rows go on to
+    the seasonal lookups of the later stages.
     """
+    from weekcast.operators.features import apply_stages
     from weekcast.operators.series import series_window
 
     w = series_window(keys)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     observable = F.col(y).isNotNull() & F.lag(y, 1).over(w).isNotNull()
-    cols = feature_columns(w)
-    marked = panel.select(
-        *keys,
-        "week_start",
-        F.col(y).alias("anchor_sales"),
-        F.max(F.when(observable, F.col("week_start"))).over(whole).alias("_anchor"),
-        *[c.alias(n) for n, c in cols.items()],
-    )
-    return marked.filter(F.col("week_start") == F.col("_anchor")).withColumnRenamed("week_start", "anchor_week").drop(
-        "_anchor"
-    )
+    first, *rest = feature_stages(w)
+    head = {
+        "anchor_sales": F.col(y),
+        "_anchor": F.max(F.when(observable, F.col("week_start"))).over(whole),
+        **first,
+    }
+    keep = [*keys, "week_start", f"_sum_{y}", f"_count_{y}"]
+    windowed = panel.select(*keep, *[c.alias(n) for n, c in head.items()])
+    at_anchor = windowed.filter(F.col("week_start") == F.col("_anchor"))
+    out = apply_stages(at_anchor, [*keep, *head], rest)
+    return out.withColumnRenamed("week_start", "anchor_week").drop("_anchor", f"_sum_{y}", f"_count_{y}")
 
 
 def forecast_sales(panel: DataFrame, bank: dict[str, Ensemble], horizons: int = SALES_HORIZONS,
@@ -111,49 +113,53 @@ def closed_form_forecast(panel: DataFrame, horizons: int = SALES_HORIZONS,
 
     slope = covar_pop(x, y) / var_pop(x) over rows with both present; the
     prediction falls back to the mean target when the slope or the scored x is
-    missing. Training pairs, the anchor and the scoring row's x all come from
-    one window pass and one grouped aggregation per (series, horizon), so the
-    whole forecast needs no join and no shuffle beyond the panel's own.
+    missing. The fits are one grouped aggregation over the feature table; the
+    scored x comes from the one-row-per-series scoring table; both are keyed by
+    series and joined per (series, horizon).
     """
-    from weekcast.operators.series import series_window
+    from weekcast.operators.features import sales_features
 
-    w = series_window(keys)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    p = seasonal.with_profile_arrays(panel, y, keys)
-    now = sales_feature_columns(w, keys, y, horizons)
-    nxt = sales_feature_columns(w, keys, y, horizons, shift=1)
-    observable = F.col(y).isNotNull() & F.lag(y, 1).over(w).isNotNull()
-    is_anchor = F.col("week_start") == F.max(F.when(observable, F.col("week_start"))).over(whole)
+    feats = sales_features(panel, keys, y=y, horizons=horizons)
     pairs = F.array(
         *[
             F.struct(
                 F.lit(h).alias("horizon"),
-                now[f"feature_mean_week_norm_{h - 1}"].alias("x"),
-                now[f"target_{h}"].alias("y"),
-                nxt[f"feature_mean_week_norm_{h - 1}"].alias("x_next"),
+                F.col(f"feature_mean_week_norm_{h - 1}").alias("x"),
+                F.col(f"target_{h}").alias("y"),
             )
             for h in range(1, horizons + 1)
         ]
     )
-    rows = p.select(*keys, "week_start", F.col(y).alias("_level"), is_anchor.alias("_anchor"), pairs.alias("_p"))
-    long = rows.select(*keys, "week_start", "_level", "_anchor", F.inline("_p"))
+    long = feats.select(*keys, F.inline(pairs))
     both = F.col("x").isNotNull() & F.col("y").isNotNull()
     xs, ys = F.when(both, F.col("x")), F.when(both, F.col("y"))
-    at_anchor = F.col("_anchor")
     fits = long.groupBy(*keys, "horizon").agg(
         F.count(F.when(both, 1)).alias("n_train"),
         ratio(F.covar_pop(xs, ys), F.var_pop(xs)).alias("slope"),
         F.avg(xs).alias("_mx"),
         F.avg(ys).alias("_my"),
-        F.max(F.when(at_anchor, F.col("week_start"))).alias("anchor_week"),
-        F.max(F.when(at_anchor, F.col("_level"))).alias("anchor_sales"),
-        F.max(F.when(at_anchor, F.col("x_next"))).alias("x_score"),
-    ).filter(F.col("anchor_week").isNotNull())
+    )
+    p = seasonal.with_profile_arrays(panel, y, keys)
+    score = scoring_table(p, y, lambda w: sales_feature_columns(w, keys, y, horizons, shift=1), keys)
+    scored_x = score.select(
+        *keys,
+        "anchor_week",
+        "anchor_sales",
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(h).alias("horizon"), F.col(f"feature_mean_week_norm_{h - 1}").alias("x_score"))
+                    for h in range(1, horizons + 1)
+                ]
+            )
+        ),
+    )
+    out = fits.join(scored_x, [*keys, "horizon"])
     intercept = F.col("_my") - F.col("slope") * F.col("_mx")
     line = intercept + F.col("slope") * F.col("x_score")
     growth = F.when(F.col("slope").isNull() | F.col("x_score").isNull(), F.col("_my")).otherwise(line)
     week_start = F.date_add(F.col("anchor_week"), F.col("horizon") * 7)
-    return fits.select(
+    return out.select(
         *keys,
         F.col("horizon").cast("int"),
         week_start.alias("week_start"),

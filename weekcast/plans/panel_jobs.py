@@ -142,15 +142,16 @@ def forecast_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     from weekcast.operators.forecast import scoring_table
 
     def columns(w):
-        cols = feat.sales_feature_columns(w, ["series_id"], shift=1)
+        first, second = feat.sales_feature_columns(w, ["series_id"], shift=1)
         nxt = F.lead("week_start", 1).over(w)
-        return {
+        first = {
+            "_week": first["_week"],
+            "_last": first["_last"],
+            "feature_illnesses": first["feature_illnesses"],
             "scoring_week": F.coalesce(nxt, F.date_add(F.col("week_start"), 7)),
-            "scoring_week_no": feat.scoring_week_no(w),
             "stand_in": nxt.isNull(),
-            "feature_mean_week_norm_0": cols["feature_mean_week_norm_0"],
-            "feature_illnesses": cols["feature_illnesses"],
         }
+        return [first, {"scoring_week_no": F.col("_week"), "feature_mean_week_norm_0": second["feature_mean_week_norm_0"]}]
 
     p = seasonal.with_profile_arrays(panel(spark, data_dir), "sales")
     return scoring_table(p, "sales", columns, ["series_id"]).select(
