@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import math
 import sys
-from functools import lru_cache
 from collections.abc import Sequence
 from itertools import combinations
 
@@ -158,17 +157,36 @@ def _pearson(observed: np.ndarray, expected: np.ndarray) -> float:
 RHO_GRID = 201
 
 
-@lru_cache(maxsize=64)
-def _excess_curve(nr: int, nc: int) -> tuple[np.ndarray, np.ndarray]:
+def _bivariate_grid(rhos: np.ndarray, nr: int, nc: int) -> np.ndarray:
+    """``bivariate_cells`` for many correlations below 1 at once (shape rhos x nr x nc)."""
+    xe = np.linspace(-EDGE, EDGE, nr + 1)
+    ye = np.linspace(-EDGE, EDGE, nc + 1)
+    ye[0], ye[-1] = -np.inf, np.inf
+    lo = np.r_[-EDGE - 4.0, xe[1:-1]]
+    hi = np.r_[xe[1:-1], EDGE + 4.0]
+    x = 0.5 * (hi - lo)[:, None] * _GL_X[None, :] + 0.5 * (hi + lo)[:, None]
+    wx = 0.5 * (hi - lo)[:, None] * _GL_W[None, :] * np.exp(-0.5 * x * x) / math.sqrt(2 * math.pi)
+    s = np.sqrt(1.0 - rhos * rhos)[:, None, None, None]
+    z = (ye[None, None, None, :] - rhos[:, None, None, None] * x[None, :, :, None]) / s
+    cy = _cdf(z)
+    return np.clip(np.einsum("ij,rijk->rik", wx, cy[..., 1:] - cy[..., :-1]), 0.0, None)
+
+
+def _excess_curve(nr: int, nc: int, cache: dict) -> tuple[np.ndarray, np.ndarray]:
     """g(rho) / g(1) on a grid, g the chi-square per observation of the binned
-    bivariate normal at rho against rho = 0; depends only on the table shape."""
-    base = bivariate_cells(0.0, nr, nc)
-    rhos = np.linspace(0.0, 1.0, RHO_GRID)
-    g = np.array([_pearson(bivariate_cells(r, nr, nc), base) for r in rhos])
-    return rhos, g / g[-1] if g[-1] > 0 else g
-
-
-def phik_from_chi2(chi2: float, n: float, nr: int, nc: int) -> float | None:
+    bivariate normal at rho against rho = 0; depends only on the table shape,
+    so ``cache`` keeps one curve per shape for the pairs of a task."""
+    if (nr, nc) not in cache:
+        rhos = np.linspace(0.0, 1.0, RHO_GRID)
+        cells = np.concatenate([_bivariate_grid(rhos[:-1], nr, nc), bivariate_cells(1.0, nr, nc)[None]])
+        base = cells[0]
+        mask = base > 0
+        g = np.sum((cells[:, mask] - base[mask]) ** 2 / base[mask], axis=1)
+        cache[(nr, nc)] = (rhos, g / g[-1] if g[-1] > 0 else g)
+    return cache[(nr, nc)]
+
+
+def phik_from_chi2(chi2: float, n: float, nr: int, nc: int, cache: dict | None = None) -> float | None:
     """Solve for rho >= 0 whose binned bivariate normal reproduces ``chi2``.
 
     The theoretical chi-square is rescaled to run from the noise pedestal
@@ -183,7 +201,7 @@ def phik_from_chi2(chi2: float, n: float, nr: int, nc: int) -> float | None:
         return 0.0
     if chi2 >= top:
         return 1.0
-    rhos, curve = _excess_curve(int(nr), int(nc))
+    rhos, curve = _excess_curve(int(nr), int(nc), {} if cache is None else cache)
     target = (chi2 - pedestal) / (top - pedestal)
     # The curve rises monotonically from 0 to 1; invert it by interpolation.
     return float(np.interp(target, curve, rhos))
@@ -193,8 +211,9 @@ def phik_pairs(chi: DataFrame) -> DataFrame:
     """phi-K per pair from the chi-square table (one small pandas call per pair batch)."""
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        cache: dict = {}
         vals = [
-            phik_from_chi2(float(r.chi2), float(r.n), int(r.bins_a), int(r.bins_b)) for r in pdf.itertuples()
+            phik_from_chi2(float(r.chi2), float(r.n), int(r.bins_a), int(r.bins_b), cache) for r in pdf.itertuples()
         ]
         return pd.DataFrame({"col_a": pdf["col_a"], "col_b": pdf["col_b"], "phik": vals})
 
