@@ -223,6 +223,8 @@ def phik_pairs(chi: DataFrame) -> DataFrame:
 def phik_matrix(rows: DataFrame, cols: Sequence[str], bins: int = BINS) -> DataFrame:
     """Long symmetric matrix (col_a, col_b, phik) including the diagonal."""
     ensure_checkpoint_dir(rows.sparkSession)
+    # The rows feed a min/max pass and the counting pass: compute them once.
+    rows = rows.select(*cols).checkpoint()
     binned = bin_columns(rows, cols, bins)
     chi = chi_square(contingency_cells(binned, cols)).checkpoint()
     upper = phik_pairs(chi).checkpoint()
