@@ -1,4 +1,4 @@
-"""Comparing a Spark result with DuckDB reference SQL over the same tables."""
+"""Comparing a Spark result with the same result stated in DuckDB SQL over the same tables."""
 
 from __future__ import annotations
 

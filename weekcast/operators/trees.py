@@ -218,7 +218,7 @@ def predict(df: DataFrame, ens: Ensemble, output: str = "prediction") -> DataFra
 
 
 def traverse(tree: Tree, row: dict) -> float:
-    """Reached leaf value for one row held in a dict; a reference for checks."""
+    """Reached leaf value for one row held in a dict; a plain traversal for checks."""
     node_id = 0
     while not tree.is_leaf(node_id):
         node = tree.nodes[node_id]

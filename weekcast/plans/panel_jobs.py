@@ -169,7 +169,7 @@ def first_complete_row(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, input tables registered as views under their names).
+# The same results stated in SQL (DuckDB, input tables registered as views under their names).
 # Each states what the job of the same name returns and is compared with it
 # in the tests.
 
