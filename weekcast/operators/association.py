@@ -25,7 +25,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekcast.session import ensure_checkpoint_dir
+from weekcast.session import ensure_checkpoint_dir, materialize
 
 # The per-pair solver runs in Python workers; ship this module's code with the
 # task so that workers need not have the package installed.
@@ -224,10 +224,10 @@ def phik_matrix(rows: DataFrame, cols: Sequence[str], bins: int = BINS) -> DataF
     """Long symmetric matrix (col_a, col_b, phik) including the diagonal."""
     ensure_checkpoint_dir(rows.sparkSession)
     # The rows feed a min/max pass and the counting pass: compute them once.
-    rows = rows.select(*cols).checkpoint()
+    rows = materialize(rows.select(*cols), "association")
     binned = bin_columns(rows, cols, bins)
-    chi = chi_square(contingency_cells(binned, cols)).checkpoint()
-    upper = phik_pairs(chi).checkpoint()
+    chi = materialize(chi_square(contingency_cells(binned, cols)), "association")
+    upper = materialize(phik_pairs(chi), "association")
     lower = upper.select(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "phik")
     occupied = binned.agg(*[F.countDistinct(c).alias(c) for c in cols])
     diag = occupied.select(

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weekcast.session import ensure_checkpoint_dir
+from weekcast.session import ensure_checkpoint_dir, materialize
 
 SHIFT = 1e-6
 COARSE = (0.5, 40)
@@ -67,12 +67,12 @@ def boxcox_lambda(values: DataFrame, groups: Sequence[str], x: str) -> DataFrame
     # On the rescaled values the log-likelihood keeps its maximiser when the
     # log-sum is taken over the rescaled values too (it is then close to 0).
     slog = rows.groupBy(*groups).agg(F.sum(F.log("_xs")).alias("_slog"))
-    rows = rows.join(slog, groups).select(*groups, "_xs", "_n", "_slog").checkpoint()
+    rows = materialize(rows.join(slog, groups).select(*groups, "_xs", "_n", "_slog"), "boxcox")
 
     step, points = COARSE
     reach = step * points
     centers = rows.select(*groups).distinct().withColumn("_c", F.lit(0.0))
-    best = _evaluate(rows, groups, centers, step, points).checkpoint()
+    best = materialize(_evaluate(rows, groups, centers, step, points), "boxcox")
     # A best point on the edge of the coarse grid means the maximum may lie
     # beyond it: move those groups' grids outwards until the best is inside.
     for _ in range(EXPANSIONS):
@@ -81,13 +81,13 @@ def boxcox_lambda(values: DataFrame, groups: Sequence[str], x: str) -> DataFrame
         if at_edge.isEmpty():
             break
         moved = at_edge.select(*groups, (F.col("_best") + F.signum(F.col("_best") - F.col("_old")) * reach).alias("_c"))
-        moved = moved.checkpoint()
+        moved = materialize(moved, "boxcox")
         rescored = _evaluate(rows, groups, moved, step, points)
-        best = best.join(moved.select(*groups), groups, "left_anti").unionByName(rescored).checkpoint()
-        centers = centers.join(moved.select(*groups), groups, "left_anti").unionByName(moved).checkpoint()
+        best = materialize(best.join(moved.select(*groups), groups, "left_anti").unionByName(rescored), "boxcox")
+        centers = materialize(centers.join(moved.select(*groups), groups, "left_anti").unionByName(moved), "boxcox")
     for _ in range(ZOOM_PASSES):
         step /= 10.0
-        best = _evaluate(rows, groups, best, step, ZOOM_POINTS).checkpoint()
+        best = materialize(_evaluate(rows, groups, best, step, ZOOM_POINTS), "boxcox")
     best = best.withColumnRenamed("_c", "lam")
     return stats.join(best, groups, "left").select(
         *groups,

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weekcast.session import ensure_checkpoint_dir
+from weekcast.session import ensure_checkpoint_dir, materialize
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int | None, partition: Sequence[str] = (),
@@ -30,7 +30,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "_rank") ->
     number per partition) reach the driver, to turn them into offsets.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    sorted_df = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
+    sorted_df = materialize(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()), "ranking")
     part = F.shiftright(F.col("_mid"), 33)
     counts = sorted_df.groupBy(part.alias("_p")).agg(F.count(F.lit(1)).alias("_n")).collect()
     offsets, running = {}, 0

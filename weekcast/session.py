@@ -64,3 +64,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of ``job``."""
     return os.path.join(shared_dir(spark), "weekcast", job, uuid.uuid4().hex[:12])
+
+
+def materialize(df, label: str = "stage"):
+    """Write ``df`` once to a fresh folder under the shared folder and read it back.
+
+    Cuts the lineage like a reliable checkpoint but computes the input a single
+    time, and the copy survives the loss of any executor.
+    """
+    path = run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
