@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -28,6 +29,21 @@ def build_session(master: str | None = None, app_name: str = "weekcast", **conf:
 
 
 _LOCAL_DIRS: dict[str, str] = {}
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> SparkSession:
+    """Send this package to the session's Python workers, once per application.
+
+    Functions that run in tasks are then importable there, whatever folder the application starts in.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId not in _SHIPPED:
+        package = os.path.dirname(os.path.abspath(__file__))
+        archive = os.path.join(tempfile.mkdtemp(prefix="weekcast-"), "weekcast")
+        sc.addPyFile(shutil.make_archive(archive, "zip", os.path.dirname(package), os.path.basename(package)))
+        _SHIPPED.add(sc.applicationId)
+    return spark
 
 
 def shared_dir(spark: SparkSession) -> str:
