@@ -20,7 +20,7 @@ COVER, PERIOD = (1, 5, 11, 24, 25, 27), 31
 #: A bucket with more different surroundings than this is divided by the bytes they share.
 WIDE, SLICE = 2048, 16
 #: Bytes of candidate text that are sorted together.
-SORTED_AT_ONCE = 8 << 20
+SORTED_AT_ONCE = 2 << 20
 
 _BYTES = np.random.default_rng(20).integers(0, 1 << 64, 256, np.uint64, endpoint=False)
 _BASE = 0x9E3779B97F4A7C15
@@ -94,7 +94,8 @@ def _bucket_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
                 around = hashes.of(start, start + count + length - 1).view(np.int64)
                 rows = [doc, bucket, around, start - bounds[doc], anchor[start] - start, count]
             keys = [c.slice(done, len(block)).take(pa.array(rows[0])) for c in batch.columns[:2]]
-            yield pa.record_batch([*keys, *map(pa.array, rows[1:])], ["doc_id", "text_key", "bucket", "around", "first", "origin", "count"])
+            places = [pa.array(x, pa.int32()) for x in rows[3:]]
+            yield pa.record_batch([*keys, *map(pa.array, rows[1:3]), *places], ["doc_id", "text_key", "bucket", "around", "first", "origin", "count"])
             done += len(block)
 
 
@@ -198,14 +199,16 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """``(doc_id, text_key, spans)``: where texts hold ``length``-byte strings that also start elsewhere.
 
     Suffixes are put in buckets by a short string near their beginning (``_bucket_runs``), about one
-    bucket for 190 neighbours. Only hashes are counted at first: runs whose whole surroundings repeat
-    are done, and runs alone in their bucket cannot repeat. For the rest, one text of each kind goes
-    to its bucket, where the suffixes are sorted (``_repeated``). Buckets with very many different
-    surroundings are first divided by the bytes that all suffixes of a slice share.
+    bucket for 190 neighbours. Only hashes are counted at first: runs alone in their bucket cannot
+    repeat, and runs whose whole surroundings repeat are done. For the rest, one text of each kind
+    goes to its bucket, where the suffixes are sorted (``_repeated``). Buckets with very many
+    different surroundings are first divided by the bytes that all suffixes of a slice share.
     """
-    fields = "doc_id long, text_key long, bucket long, around long, first long, origin long, count long"
+    fields = "doc_id long, text_key long, bucket long, around long, first int, origin int, count int"
     keyed = docs.selectExpr("cast(doc_id as long) as doc_id", "xxhash64(text) as text_key", "text").where("text is not null")
     runs = materialize(keyed.mapInArrow(lambda batches: _bucket_runs(batches, length), fields), "suffix-runs")
+    crowded = runs.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    runs = materialize(runs.join(crowded, "bucket", "left_semi"), "shared-suffix-runs")
     kinds = runs.groupBy("bucket", "around").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "text_key", "first", "origin", "count")).alias("at"))
     kinds = materialize(kinds, "suffix-kinds")
     variants = kinds.groupBy("bucket").agg(F.count("*").alias("variants")).where("variants > 1")
@@ -217,11 +220,11 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         f"if(slice < 0, bucket, xxhash64(bucket, slice, substring(cast(text as binary), int(first + origin - slice * {SLICE} + 1), {length - SLICE + 1}))) as key",
         "*",
         f"if(slice < 0, 0L, greatest(0L, origin - slice * {SLICE} - {SLICE - 1})) as skip",
-        f"if(slice < 0, count - 1, least(count - 1, origin - slice * {SLICE})) as last",
+        f"if(slice < 0, count - 1L, least(count - 1L, origin - slice * {SLICE})) as last",
     )
     pieces = pieces.selectExpr("key", "bucket", "around", "skip", "origin - skip as origin", f"substring(cast(text as binary), int(first + skip + 1), int(last - skip + {length})) as piece")
     found = pieces.repartition("key").sortWithinPartitions("key").mapInArrow(lambda batches: _sort_buckets(batches, length), "bucket long, around long, start long, count long")
-    marks = found.union(kinds.where("copies > 1").selectExpr("bucket", "around", "0L", "at.count"))
+    marks = found.union(kinds.where("copies > 1").selectExpr("bucket", "around", "0L", "cast(at.count as long)"))
     marks = marks.withColumnRenamed("count", "n")
     return runs.join(marks, ["bucket", "around"]).groupBy("doc_id", "text_key").agg(F.collect_list(F.expr(f"struct(first + start as start, first + start + n + {length - 1} as end)")).alias("spans"))
 
