@@ -29,7 +29,7 @@ class _Links:
 
     def __init__(self, rows: np.ndarray, columns: np.ndarray, weights: np.ndarray, n_rows: int):
         order = np.argsort(rows, kind="stable")
-        self._rows, self._columns, self._weights = rows[order], columns[order], weights[order].astype(np.float32)
+        self._rows, self._columns, self._weights = rows[order].astype(np.int32), columns[order].astype(np.int32), weights[order].astype(np.float32)
         self._starts = np.flatnonzero(np.append(True, self._rows[1:] != self._rows[:-1])[: len(rows)])
         self._shape = n_rows
 
@@ -47,20 +47,20 @@ class SubwordClassifier:
     def __init__(self, texts: pa.Array, labels: np.ndarray, dimensions: int = 4, steps: int = 60, rate: float = 0.05, least: float = 0.0005, scale: float = 300.0, seed: int = 1):
         """Train vectors and softmax together with Adam on all ``texts``; n-grams in fewer than three of them, or a smaller share than ``least``, are left out."""
         doc, code, words = _distinct_words(texts)
-        grams = [subwords(w) for w in words]
-        sizes = np.array([len(g) for g in grams], np.int64)
-        word = np.repeat(np.arange(len(grams)), sizes)
-        gram = np.array([b for g in grams for b in g], np.int64)
-        spread = np.bincount(gram, np.bincount(code, minlength=len(grams))[word], BUCKETS) if len(gram) else np.zeros(BUCKETS)
+        sizes = np.zeros(len(words), np.int32)
+        gram = np.fromiter((bucket for i, w in enumerate(words) for bucket in _counted(w, i, sizes)), np.int32)
+        word = np.repeat(np.arange(len(words), dtype=np.int32), sizes)
+        spread = np.bincount(gram, np.bincount(code, minlength=len(words)).astype(np.float32)[word], BUCKETS) if len(gram) else np.zeros(BUCKETS)
         kept = np.flatnonzero(spread >= max(3, least * len(labels)))
-        number = np.full(BUCKETS, -1)
+        number = np.full(BUCKETS, -1, np.int32)
         number[kept] = np.arange(len(kept))
         known = number[gram] >= 0 if len(gram) else np.zeros(0, bool)
-        word, gram, share = word[known], number[gram[known]], 1 / sizes[word[known]]
+        word, gram = word[known], number[gram[known]]
+        share = 1 / sizes[word].astype(np.float32)
         n = len(labels)
         of_doc = scale / np.maximum(np.bincount(doc, minlength=n), 1)[doc]
-        words_of_gram, grams_of_word = _Links(gram, word, share, len(kept)), _Links(word, gram, share, len(grams))
-        docs_of_word, words_of_doc = _Links(code, doc, of_doc, len(grams)), _Links(doc, code, of_doc, n)
+        words_of_gram, grams_of_word = _Links(gram, word, share, len(kept)), _Links(word, gram, share, len(words))
+        docs_of_word, words_of_doc = _Links(code, doc, of_doc, len(words)), _Links(doc, code, of_doc, n)
         target = np.eye(2, dtype=np.float32)[labels]
         random = np.random.default_rng(seed)
         vectors = random.normal(0, 0.01, (len(kept), dimensions)).astype(np.float32)
@@ -104,6 +104,13 @@ class SubwordClassifier:
         return np.concatenate(out) if out else np.zeros(0)
 
 
+def _counted(word: str, i: int, sizes: np.ndarray) -> list[int]:
+    """A word's subwords; their number is noted in ``sizes[i]``."""
+    buckets = subwords(word)
+    sizes[i] = len(buckets)
+    return buckets
+
+
 def _distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
     """Every text's distinct words as (text, word number), and the words."""
     places, words = split_words(texts)
@@ -112,7 +119,7 @@ def _distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]
     return pairs // max(len(distinct), 1), pairs % max(len(distinct), 1), distinct.to_pylist()
 
 
-def fit(labelled: DataFrame, label: str, texts: int = 6000) -> SubwordClassifier:
+def fit(labelled: DataFrame, label: str, texts: int = 5000) -> SubwordClassifier:
     """Train on about ``texts`` whole texts of ``labelled(text, <label>)``, chosen by a hash of the text.
 
     Rows whose label is null are ignored; at least one labelled row is needed.
