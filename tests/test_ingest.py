@@ -174,6 +174,6 @@ def test_relabel_long_and_wide(spark):
 
     df = spark.createDataFrame([("feature_week", 1.0), ("other", 2.0)], "feature string, phi double")
     names = [r["feature"] for r in relabel(df, column="feature").collect()]
-    assert names == ["номер недели", "other"]
+    assert names == ["Week of the year", "other"]
     wide = spark.createDataFrame([(1, 2)], "feature_week int, x int")
-    assert relabel(wide).columns == ["номер недели", "x"]
+    assert relabel(wide).columns == ["Week of the year", "x"]

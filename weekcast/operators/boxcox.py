@@ -24,7 +24,6 @@ SHIFT = 1e-6
 COARSE = (0.5, 40)
 ZOOM_POINTS = 10
 ZOOM_PASSES = 4
-EXPANSIONS = 8
 
 
 def _z(x: Column, lam: Column) -> Column:
@@ -39,14 +38,14 @@ def _evaluate(rows: DataFrame, groups: list[str], centers: DataFrame, step: floa
     """Best lambda per group on the grid center + step * (-points..points)."""
     offsets = F.explode(F.sequence(F.lit(-points), F.lit(points)))
     cand = rows.join(centers, groups).select("*", offsets.alias("_j"))
-    cand = cand.withColumn("lam", F.col("_c") + F.col("_j") * F.lit(step))
+    cand = cand.withColumn("_at", F.col("_c") + F.col("_j") * F.lit(step)).withColumn("lam", F.col("_at") * F.col("_unit"))
     cand = cand.withColumn("_z", _z(F.col("_xs"), F.col("lam")))
-    scored = cand.groupBy(*groups, "lam").agg(
+    scored = cand.groupBy(*groups, "_at", "lam").agg(
         F.var_pop("_z").alias("_v"), F.first("_n").alias("_n"), F.first("_slog").alias("_slog")
     )
     finite = scored.filter((F.col("_v") > 0) & ~F.isnan("_v") & (F.col("_v") < F.lit(float("inf"))))
     finite = finite.withColumn("_llf", _llf(F.col("lam"), F.col("_n"), F.col("_slog"), F.col("_v")))
-    return finite.groupBy(*groups).agg(F.max_by("lam", F.struct("_llf", -F.abs(F.col("lam")))).alias("_c"))
+    return finite.groupBy(*groups).agg(F.max_by("_at", F.struct("_llf", -F.abs(F.col("lam")))).alias("_c"))
 
 
 def boxcox_lambda(values: DataFrame, groups: Sequence[str], x: str) -> DataFrame:
@@ -66,8 +65,11 @@ def boxcox_lambda(values: DataFrame, groups: Sequence[str], x: str) -> DataFrame
     rows = rows.join(logs, groups).withColumn("_xs", F.col("_xt") / F.exp(F.col("_mlog")))
     # On the rescaled values the log-likelihood keeps its maximiser when the
     # log-sum is taken over the rescaled values too (it is then close to 0).
-    slog = rows.groupBy(*groups).agg(F.sum(F.log("_xs")).alias("_slog"))
-    rows = materialize(rows.join(slog, groups).select(*groups, "_xs", "_n", "_slog"), "boxcox")
+    # Lambda is searched in units of one over the spread of ln x, so that the
+    # grid suits series that hardly vary as well.
+    unit = F.greatest(F.lit(1.0), F.try_divide(F.lit(0.1), F.stddev_pop(F.log("_xs")))).alias("_unit")
+    slog = rows.groupBy(*groups).agg(F.sum(F.log("_xs")).alias("_slog"), unit)
+    rows = materialize(rows.join(slog, groups).select(*groups, "_xs", "_n", "_slog", "_unit"), "boxcox")
 
     step, points = COARSE
     reach = step * points
@@ -75,7 +77,7 @@ def boxcox_lambda(values: DataFrame, groups: Sequence[str], x: str) -> DataFrame
     best = materialize(_evaluate(rows, groups, centers, step, points), "boxcox")
     # A best point on the edge of the coarse grid means the maximum may lie
     # beyond it: move those groups' grids outwards until the best is inside.
-    for _ in range(EXPANSIONS):
+    while True:
         at_edge = best.withColumnRenamed("_c", "_best").join(centers.withColumnRenamed("_c", "_old"), groups)
         at_edge = at_edge.filter(F.abs(F.col("_best") - F.col("_old")) >= reach - 1e-9)
         if at_edge.isEmpty():
@@ -88,7 +90,8 @@ def boxcox_lambda(values: DataFrame, groups: Sequence[str], x: str) -> DataFrame
     for _ in range(ZOOM_PASSES):
         step /= 10.0
         best = materialize(_evaluate(rows, groups, best, step, ZOOM_POINTS), "boxcox")
-    best = best.withColumnRenamed("_c", "lam")
+    units = rows.select(*groups, "_unit").distinct()
+    best = best.join(units, groups).select(*groups, (F.col("_c") * F.col("_unit")).alias("lam"))
     return stats.join(best, groups, "left").select(
         *groups,
         F.col("_n").alias("n"),

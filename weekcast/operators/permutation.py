@@ -24,8 +24,7 @@ from pyspark.sql import functions as F
 
 from weekcast.operators.trees import Ensemble, ensemble_expr, sql_name
 
-BUCKET_ROWS = 200_000
-MIN_BUCKET_ROWS = 500
+BUCKET_ROWS = 20_000
 
 
 def r2_parts(a: Column, p: Column) -> list[Column]:
@@ -54,10 +53,8 @@ def permutation_importance(rows: DataFrame, ens: Ensemble, features: Sequence[st
 
     used = sorted(ens.split_features() & set(features))
     n_rows = base.count()
-    # Enough buckets to keep every core busy and no bucket above bucket_rows,
-    # but none so small that its values poorly represent the column.
-    parallel = 2 * rows.sparkSession.sparkContext.defaultParallelism
-    n_buckets = max(1, min(max(parallel, math.ceil(n_rows / bucket_rows)), n_rows // MIN_BUCKET_ROWS))
+    # The buckets follow from the data alone, so every cluster permutes alike.
+    n_buckets = max(1, math.ceil(n_rows / bucket_rows))
     key_cols = [F.col(k) for k in keys]
     bucketed = base.withColumn("_bucket", F.pmod(F.xxhash64(F.lit(seed), *key_cols), F.lit(n_buckets)))
     bucketed = bucketed.repartition("_bucket")

@@ -284,7 +284,7 @@ def driver_explanation_run(spark: SparkSession, data_dir: str) -> DataFrame:
     model = growth_model(spark, data_dir)
     attr = stage(attributions(rows, model), out + "/attributions")
     waterfall(attr, rows).write.mode("overwrite").parquet(out + "/waterfall")
-    forces(attr).write.mode("overwrite").parquet(out + "/forces")
+    forces(attr.join(first_rows(rows), KEYS, "left_semi")).write.mode("overwrite").parquet(out + "/forces")
     top = top_importances(permutation_importance(rows, model, FEATURES, "growth", KEYS))
     boxcox_of_importances(top).write.mode("overwrite").parquet(out + "/importance")
     matrix = phik_matrix(association_rows(rows, model), [*FEATURES, "prediction"])

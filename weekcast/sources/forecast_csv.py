@@ -11,14 +11,17 @@ from weekcast.functions.exprs import format_week
 def plain_decimal(c: F.Column) -> F.Column:
     """A double as decimal text with '.', never in exponent form.
 
-    Java's shortest representation is kept when it has no exponent; otherwise it
-    is rewritten through an exact decimal, which parses back to the same double.
+    The shortest text that parses back to the same double is kept; if it has an
+    exponent, its decimal point is moved by that many places.
     """
     text = c.cast("string")
-    expanded = F.regexp_replace(
-        F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), "0+$", ""), r"\.$", ".0"
-    )
-    return F.when(text.contains("E"), F.coalesce(expanded, text)).otherwise(text)
+    sign = F.regexp_extract(text, "^-", 0)
+    digits = F.concat(F.regexp_extract(text, r"([0-9])\.", 1), F.regexp_replace(F.regexp_extract(text, r"\.([0-9]+)E", 1), "0+$", ""))
+    power = F.regexp_extract(text, "E(-?[0-9]+)", 1).try_cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    padded = F.rpad(digits, F.greatest(power + 2, F.length(digits)), "0")
+    large = F.concat(F.substring(padded, F.lit(1), power + 1), F.lit("."), F.substring(padded, power + 2, F.length(padded)))
+    return F.when(text.contains("E"), F.concat(sign, F.when(power < 0, small).otherwise(large))).otherwise(text)
 
 
 def write_forecast_csv(forecast: DataFrame, path: str, keys=("series_id",)) -> None:

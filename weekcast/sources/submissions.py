@@ -15,7 +15,7 @@ from weekcast.operators.forecast import accuracy
 HEADER = "week,revenue"
 FIRST_FORECAST_WEEK = "2023-09-04"
 FORECAST_WEEKS = 29
-LINE_PATTERN = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4},[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+LINE_PATTERN = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4},[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def forecast_weeks(first: str = FIRST_FORECAST_WEEK, count: int = FORECAST_WEEKS) -> F.Column:
@@ -33,7 +33,7 @@ def latest_submissions(lines: DataFrame) -> DataFrame:
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
     """Lines with one trailing CR removed and data lines split into week and revenue."""
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     good = text.rlike(LINE_PATTERN)
     parts = F.split(text, ",", 2)
     return lines.select(
@@ -41,7 +41,7 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
         "line_no",
         text.alias("text"),
         good.alias("well_formed"),
-        F.when(good, F.to_date(parts[0], "dd.MM.yyyy")).alias("week_start"),
+        F.when(good, F.try_to_timestamp(parts[0], F.lit("dd.MM.yyyy")).cast("date")).alias("week_start"),
         F.when(good, parts[1].try_cast("double")).alias("revenue"),
     )
 

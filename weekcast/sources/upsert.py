@@ -4,18 +4,21 @@ The stored table lives under one folder as numbered snapshots. Applying a
 batch reads the current snapshot, merges the cleaned batch on
 (series_id, week_start) and writes the next snapshot; only then is the batch
 recorded as applied, so a stop at any point leaves the last complete snapshot
-in place and a restart resumes after the last recorded batch. The merge keeps
-the set of delivery times seen per key, so applying a batch twice changes
-nothing.
+in place and a restart resumes after the last recorded batch. A batch is recorded
+by month and content: deliveries that reach a month late are merged by the next
+call, unchanged months are skipped. The merge keeps the set of delivery times
+seen per key, so applying a batch twice changes nothing.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from weekcast.functions.exprs import utc_date
 from weekcast.sources.panel import clean_panel
@@ -78,8 +81,8 @@ def current_table(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def merge_batch(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Stored rows merged with a cleaned batch; later loaded_at wins per key."""
-    incoming = batch.select(*STORED_COLUMNS).withColumn("_seen", F.array(F.col("loaded_at")))
+    """Stored rows merged with a cleaned batch (see ``clean_batch``); later loaded_at wins per key."""
+    incoming = batch.select(*STORED_COLUMNS, "_seen")
     if stored is None:
         merged = incoming
     else:
@@ -96,31 +99,35 @@ def merge_batch(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
     return merged.select(*STORED_COLUMNS, "_seen")
 
 
-def stage_batches(raw: DataFrame, root: str) -> str:
+def clean_batch(deliveries: DataFrame) -> DataFrame:
+    """The batch's clean panel, with all delivery times of each key in ``_seen``."""
+    seen = deliveries.groupBy(*KEY).agg(F.collect_set("loaded_at").alias("_seen"))
+    return clean_panel(deliveries).join(seen, KEY)
+
+
+def stage_batches(raw: DataFrame, root: str) -> DataFrame:
     """Split the deliveries once into month folders so each batch reads only its own."""
-    path = os.path.join(root, "incoming")
-    raw.withColumn("_batch", batch_month(F.col("loaded_at"))).write.mode("overwrite").partitionBy("_batch").parquet(path)
-    return path
+    path = os.path.join(root, "incoming", uuid.uuid4().hex[:12])
+    raw.withColumn("_batch", batch_month(F.col("loaded_at"))).write.partitionBy("_batch").parquet(path)
+    return raw.sparkSession.read.schema(StructType([*raw.schema.fields, StructField("_batch", StringType())])).parquet(path)
 
 
 def apply_batches(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
-    """Apply every month batch not yet recorded, in month order; return the table."""
+    """Apply every month of ``raw`` whose deliveries are not yet recorded, in month order; return the table."""
     applied = _read_log(spark, root)
-    incoming = os.path.join(root, "incoming")
-    fs, marker = _fs(spark, os.path.join(incoming, "_SUCCESS"))
-    if not fs.exists(marker):
-        stage_batches(raw, root)
-    staged = spark.read.parquet(incoming)
-    months = [r[0] for r in staged.select("_batch").distinct().orderBy("_batch").collect()]
-    for m in months:
-        if m in applied:
+    staged = stage_batches(raw, root)
+    content = F.sum(F.xxhash64(*raw.columns).cast("decimal(38,0)"))
+    months = staged.groupBy("_batch").agg(F.count("*").alias("n"), content.alias("digest")).orderBy("_batch").collect()
+    for month in months:
+        label = f"{month['_batch']} {month['n']} {month['digest']}"
+        if label in applied:
             continue
         n = len(applied)
         stored = spark.read.parquet(_snapshot_path(root, n)) if n else None
-        batch = clean_panel(staged.filter(F.col("_batch") == F.lit(m)).drop("_batch"))
+        batch = clean_batch(staged.filter(F.col("_batch") == month["_batch"]).drop("_batch"))
         merge_batch(stored, batch).repartition("series_id").write.mode("overwrite").parquet(_snapshot_path(root, n + 1))
-        _append_log(spark, root, m, n + 1)
-        applied.append(m)
+        _append_log(spark, root, label, n + 1)
+        applied.append(label)
     return published(spark.read.parquet(_snapshot_path(root, len(applied))))
 
 
