@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from weekcast.operators.trees import Ensemble, ensemble_expr, sql_name
 
-BUCKET_ROWS = 20_000
+BUCKET_ROWS = 1_000
 
 
 def r2_parts(a: Column, p: Column) -> list[Column]:
