@@ -44,8 +44,11 @@ class _Links:
 class SubwordClassifier:
     """A word's vector is the mean of its n-grams' vectors, a text's vector the mean of its distinct words'."""
 
-    def __init__(self, texts: pa.Array, labels: np.ndarray, dimensions: int = 4, steps: int = 60, rate: float = 0.05, least: float = 0.0005, scale: float = 300.0, seed: int = 1):
-        """Train vectors and softmax together with Adam on all ``texts``; n-grams in fewer than three of them, or a smaller share than ``least``, are left out."""
+    def __init__(self, texts: pa.Array, labels: np.ndarray, dimensions: int = 4, steps: int = 120, rate: float = 0.02, least: float = 0.0005, scale: float = 300.0, shrink: float = 0.003, seed: int = 1):
+        """Train vectors and softmax together with Adam on all ``texts``; n-grams in fewer than three of them, or a smaller share than ``least``, are left out.
+
+        ``shrink`` pulls vectors towards zero, so that n-grams of a few texts do not learn those by heart.
+        """
         doc, code, words = _distinct_words(texts)
         sizes = np.zeros(len(words), np.int32)
         gram = np.fromiter((bucket for i, w in enumerate(words) for bucket in _counted(w, i, sizes)), np.int32)
@@ -74,6 +77,7 @@ class SubwordClassifier:
             chance = np.exp(odds - odds.max(axis=1, keepdims=True))
             error = (chance / chance.sum(axis=1, keepdims=True) - target) / max(n, 1)
             slopes = [words_of_gram.times(docs_of_word.times(error @ softmax.T)), hidden.T @ error, error.sum(axis=0)]
+            slopes[0] += shrink * vectors
             for value, slope, mean, square in zip(values, slopes, means, squares):
                 mean += 0.1 * (slope - mean)
                 square += 0.01 * (slope**2 - square)
