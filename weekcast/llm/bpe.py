@@ -53,18 +53,6 @@ class BytePairEncoder:
             cls._shared[key] = cls(vocabulary)
         return cls._shared[key]
 
-    @classmethod
-    def shared(cls, vocabulary: bytes) -> "BytePairEncoder":
-        """The worker process's encoder for this vocabulary."""
-        key = hash(vocabulary)
-        if key not in cls._shared:
-            cls._shared[key] = cls(vocabulary)
-        return cls._shared[key]
-
-    def _forget(self) -> None:
-        self._known: dict[str, int] = {}
-        self._ids, self._ends = np.zeros(1 << 20, np.int32), np.zeros(1 << 20, np.int64)
-
     def _forget(self) -> None:
         self._known: dict[str, int] = {}
         self._ids, self._ends = np.zeros(1 << 20, np.int32), np.zeros(1 << 20, np.int32)

@@ -41,7 +41,7 @@ class WordFirstModel:
 
     def __init__(self, counts: dict[str, dict[str, int]]):
         self.langs = sorted(counts)
-        self.levels: list[dict[str, np.ndarray]] = []
+        self.levels: list[tuple[dict[str, int], np.ndarray]] = []  # each key's row, and all rows
         for size in range(LONGEST_GRAM + 1):  # 0: whole words
             tables = []
             for lang in self.langs:
@@ -53,7 +53,7 @@ class WordFirstModel:
             keys = sorted(set().union(*tables))
             table = np.array([[t.get(k, 0) for t in tables] for k in keys], np.float64).reshape(len(keys), len(tables))
             scores = np.log10((table + 0.5) / (table.sum(axis=0) + 0.5 * (len(keys) + 1)))
-            self.levels.append(dict(zip(keys, scores.astype(np.float32))))
+            self.levels.append(({key: row for row, key in enumerate(keys)}, scores.astype(np.float32)))
         self._unseen: dict[str, np.ndarray] = {}
 
     @staticmethod
@@ -65,15 +65,15 @@ class WordFirstModel:
 
     def word_scores(self, word: str) -> np.ndarray:
         """A known word's log frequencies; else the mean over its known n-grams of the longest length that has any."""
-        found = self.levels[0].get(word)
-        if found is None:
-            found = self._unseen.get(word)
+        rows, scores = self.levels[0]
+        found = scores[rows[word]] if word in rows else self._unseen.get(word)
         if found is None:
             found = np.zeros(len(self.langs), np.float32)
             for size in range(LONGEST_GRAM, 0, -1):
-                known = [s for g in self._grams(word, size) if (s := self.levels[size].get(g)) is not None]
+                rows, scores = self.levels[size]
+                known = [rows[g] for g in self._grams(word, size) if g in rows]
                 if known:
-                    found = np.mean(known, axis=0)
+                    found = scores[known].mean(axis=0)
                     break
             if len(self._unseen) >= KEPT_WORDS:
                 self._unseen.clear()
