@@ -15,7 +15,8 @@ from weekcast.llm.text import encode, plain
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: White space before a blank: only there may a token reach across a blank's left side.
 JOINED = "[\t-\r \x1c-\x1f\x85\xa0  -     　] "
-KEPT_WORDS = 1 << 20
+#: Words that an encoder remembers before it starts anew.
+KEPT_WORDS = 1 << 17
 
 
 def _byte_letters() -> dict[str, int]:
