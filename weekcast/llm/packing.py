@@ -112,7 +112,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, separa
         sequences = TaskContext.get().partitionId() << 36
         for batch in batches:
             done = 0
-            for block in blocks(batch.column(1)):
+            for block in blocks(batch.column(1), 1 << 20):
                 ids, ends = encoder.encode(block, separator)
                 starts = np.concatenate([[0], ends[:-1]])
                 doc, start, length, sequence, offset = pack_lengths(ends - starts, capacity)
