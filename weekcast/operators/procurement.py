@@ -132,40 +132,33 @@ def unpivot_measures(df: DataFrame, by: str, measures: Sequence[str]) -> DataFra
 
 
 def exact_median(long: DataFrame, keys: Sequence[str], x: str = "x", accuracy: int = 10_000) -> DataFrame:
-    """Exact median per group without sorting any whole group in one task.
+    """Exact median per group without bringing any whole group into one task.
 
-    A mergeable quantile sketch brackets the middle ranks in a narrow value band;
-    only the rows inside the band are ranked. A group whose band misses the
-    middle (the sketch's bound makes this rare) is ranked in full instead.
+    Equal values are counted before they move, so a value that fills half a group is
+    one row. A mergeable quantile sketch brackets the middle ranks in a narrow band,
+    four times as wide as the sketch can err; counts are accumulated inside it only.
     """
     keys = list(keys)
     eps = 4.0 / accuracy
     bounds = long.groupBy(*keys).agg(
         F.count(x).alias("_n"),
-        F.percentile_approx(x, F.array(F.lit(max(0.0, 0.5 - eps)), F.lit(min(1.0, 0.5 + eps))), accuracy).alias("_q"),
+        F.percentile_approx(x, F.array(F.lit(0.5 - eps), F.lit(0.5 + eps)), accuracy).alias("_q"),
     )
-    bounds = bounds.select(*keys, "_n", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"))
-    tagged = long.join(bounds, keys)
-    side = tagged.groupBy(*keys).agg(
-        F.first("_n").alias("_n"),
-        F.first("_lo").alias("_lo"),
-        F.first("_hi").alias("_hi"),
-        F.count(F.when(F.col(x) < F.col("_lo"), 1)).alias("_below"),
-        F.count(F.when((F.col(x) >= F.col("_lo")) & (F.col(x) <= F.col("_hi")), 1)).alias("_band"),
-    )
-    k1 = F.floor((F.col("_n") + 1) / 2)
-    k2 = F.floor(F.col("_n") / 2) + 1
-    side = side.withColumns({"_k1": k1, "_k2": k2})
-    side = side.withColumn("_ok", (F.col("_below") < F.col("_k1")) & (F.col("_below") + F.col("_band") >= F.col("_k2")))
-    rows = long.join(side, keys)
-    in_band = (F.col(x) >= F.col("_lo")) & (F.col(x) <= F.col("_hi"))
-    candidates = rows.filter(~F.col("_ok") | in_band)
-    w = Window.partitionBy(*keys).orderBy(x)
-    ranked = candidates.withColumn(
-        "_r", F.row_number().over(w) + F.when(F.col("_ok"), F.col("_below")).otherwise(F.lit(0))
-    )
-    mids = ranked.filter((F.col("_r") == F.col("_k1")) | (F.col("_r") == F.col("_k2")))
-    return mids.groupBy(*keys).agg(F.avg(x).alias("median"))
+    counts = long.groupBy(*keys, x).agg(F.count(F.lit(1)).alias("_c"))
+    tagged = counts.join(bounds, keys)
+    low, high = F.col("_q")[0], F.col("_q")[1]
+    # Everything below the band counts as one row, so that ranks inside it are right.
+    place = F.when(F.col(x) >= low, F.col(x))
+    folded = tagged.filter(F.col(x) <= high).groupBy(*keys, "_n", place.alias("_x")).agg(F.sum("_c").alias("_c"))
+    upto = F.sum("_c").over(Window.partitionBy(*keys).orderBy(F.col("_x").asc_nulls_first()))
+    ranked = folded.withColumn("_to", upto)
+
+    def holds(rank: F.Column) -> F.Column:
+        return ((F.col("_to") - F.col("_c") < rank) & (rank <= F.col("_to"))).cast("int")
+
+    middle = holds(F.floor((F.col("_n") + 1) / 2)) + holds(F.floor(F.col("_n") / 2) + 1)
+    mids = ranked.withColumn("_w", middle).filter("_w > 0")
+    return mids.groupBy(*keys).agg((F.sum(F.col("_x") * F.col("_w")) / 2).alias("median"))
 
 
 def group_stats(df: DataFrame, by: str, measures: Sequence[str] = STAT_MEASURES, approx: bool = False,

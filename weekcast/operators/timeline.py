@@ -54,24 +54,20 @@ def history_and_forecast(history: DataFrame, forecast: DataFrame, y: str,
     ``history`` has keys, week_start and ``y``; ``forecast`` has keys, horizon,
     week_start and forecast. Only series with a forecast appear.
     """
-    fc_series = forecast.select(*keys).distinct()
-    w = Window.partitionBy(*keys).orderBy("week_start")
-    hist = history.join(fc_series, list(keys), "left_semi").select(
-        *keys, "week_start", F.col(y).alias("value"), (F.row_number().over(w) - 1).alias("step")
-    )
-    n_hist = hist.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    fc = (
-        forecast.join(n_hist, list(keys), "left")
-        .select(
-            *keys,
-            "week_start",
-            F.col("forecast").alias("value"),
-            (F.coalesce(F.col("_n"), F.lit(0)) + F.col("horizon") - 1).alias("step"),
-        )
-        .withColumn("kind", F.lit("forecast"))
-    )
-    hist = hist.withColumn("kind", F.lit("history"))
-    out = hist.unionByName(fc).withColumn("step", F.col("step").cast("int"))
+    hist = history.select(*keys, "week_start", F.col(y).alias("value"), F.lit(None).cast("int").alias("horizon"))
+    both = hist.unionByName(forecast.select(*keys, "week_start", F.col("forecast").alias("value"), F.col("horizon").cast("int")))
+    series = Window.partitionBy(*keys)
+    observed = F.col("horizon").isNull()
+    before = F.row_number().over(series.orderBy(F.col("horizon").asc_nulls_first(), "week_start")) - 1
+    n_observed = F.count(F.when(observed, 1)).over(series)
+    out = both.select(
+        *keys,
+        "week_start",
+        "value",
+        F.when(observed, before).otherwise(n_observed + F.col("horizon") - 1).cast("int").alias("step"),
+        F.when(observed, "history").otherwise("forecast").alias("kind"),
+        F.max("horizon").over(series).alias("_last"),
+    ).filter(F.col("_last").isNotNull())
     cols = [*keys, "step", "kind", "week_start", "value"]
     if markers:
         out = out.withColumn("marker", (F.col("kind") == "history") & is_ad_marker(F.col("step")))

@@ -36,8 +36,9 @@ def scored_rows(rows: DataFrame, model: Ensemble) -> DataFrame:
     return rows.withColumn("prediction", ensemble_expr(model))
 
 
-def attributions(rows: DataFrame, model: Ensemble) -> DataFrame:
-    return shap.tree_attributions(rows, model, FEATURES, KEYS)
+def attributions(rows: DataFrame, model: Ensemble, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Attributions of every row; columns named in ``carry`` are kept beside them."""
+    return shap.tree_attributions(rows, model, FEATURES, [*KEYS, *carry])
 
 
 # ---------------------------------------------------------------------------
@@ -61,13 +62,13 @@ def per_series_summary(attr: DataFrame, k: int = 10) -> DataFrame:
 
 
 def first_rows(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("series_id").agg(F.min("week_start").alias("week_start"))
+    """Each series' earliest row."""
+    return top_k(rows, [F.col("week_start")], 1, partition=["series_id"], rank_col="_first").drop("_first")
 
 
-def waterfall(attr: DataFrame, rows: DataFrame, top: int = 9) -> DataFrame:
-    """Top ``top`` drivers by |phi| of each series' first row, then 'other'."""
-    first = attr.join(first_rows(rows), KEYS, "left_semi")
-    ranked = top_k(first, [F.abs("phi").desc(), F.col("feature")], None, partition=KEYS, rank_col="_r")
+def waterfall(attr: DataFrame, top: int = 9) -> DataFrame:
+    """Top ``top`` drivers by |phi| of each attributed row, then 'other'."""
+    ranked = top_k(attr, [F.abs("phi").desc(), F.col("feature")], None, partition=KEYS, rank_col="_r")
     stepped = ranked.withColumn("step", F.least(F.col("_r"), F.lit(top + 1)))
     steps = stepped.groupBy(*KEYS, "step").agg(
         F.when(F.col("step") <= top, F.first("feature")).otherwise(F.lit("other")).alias("feature"),
@@ -143,10 +144,9 @@ def dependence(rows: DataFrame, model: Ensemble, feature: str = "feature_illness
     )
 
 
-def factor_values(attr: DataFrame, rows: DataFrame) -> DataFrame:
-    levels = rows.select(*KEYS, "_level")
-    joined = attr.join(levels, KEYS)
-    agg = joined.groupBy("series_id", "feature").agg(
+def factor_values(attr: DataFrame) -> DataFrame:
+    """Attributions in money: times last week's sales, which ``attr`` carries as ``_level``."""
+    agg = attr.groupBy("series_id", "feature").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.sum(F.col("phi") * F.col("_level")).alias("value_rub"),
         F.sum(F.col("base_value") * F.col("_level")).alias("base_rub"),
@@ -205,7 +205,7 @@ def series_driver_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribution_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, model = _inputs(spark, data_dir)
-    return waterfall(attributions(rows, model), rows)
+    return waterfall(attributions(first_rows(rows), model))
 
 
 def attribution_forces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,7 +221,7 @@ def attribution_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def factor_value(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, model = _inputs(spark, data_dir)
-    return factor_values(attributions(rows, model), rows)
+    return factor_values(attributions(rows, model, carry=("_level",)))
 
 
 def permutation_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,8 +283,9 @@ def driver_explanation_run(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = stage(explain_rows(panel(spark, data_dir)), out + "/rows")
     model = growth_model(spark, data_dir)
     attr = stage(attributions(rows, model), out + "/attributions")
-    waterfall(attr, rows).write.mode("overwrite").parquet(out + "/waterfall")
-    forces(attr.join(first_rows(rows), KEYS, "left_semi")).write.mode("overwrite").parquet(out + "/forces")
+    first = attributions(first_rows(rows), model)
+    waterfall(first).write.mode("overwrite").parquet(out + "/waterfall")
+    forces(first).write.mode("overwrite").parquet(out + "/forces")
     top = top_importances(permutation_importance(rows, model, FEATURES, "growth", KEYS))
     boxcox_of_importances(top).write.mode("overwrite").parquet(out + "/importance")
     matrix = phik_matrix(association_rows(rows, model), [*FEATURES, "prediction"])
