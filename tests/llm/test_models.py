@@ -35,6 +35,13 @@ def test_toxicity_reaches_unseen_misspellings():
     assert low < 0.3 < high and 0 <= empty == null <= 1
 
 
+def test_toxicity_learns_from_a_bounded_sample_of_texts(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SubwordClassifier", lambda texts, labels: texts.to_pylist())
+    rows = [(i, [None, "copy", f"text {i}"][i % 3], i % 2) for i in range(6000)]
+    drawn = toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string, toxic int"), "toxic", texts=400)
+    assert None not in drawn and 300 < len(drawn) < 500 and 140 < drawn.count("copy") < 260
+
+
 def test_trie_gives_probabilities(texts):
     trie = ngrams.fit(texts(["a b c a b d", "A b c", "b a b c", None]))
     vocabulary = ["a", "b", "c", "d", "unseen"]

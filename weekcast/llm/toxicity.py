@@ -124,16 +124,19 @@ def _distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]
 
 
 def fit(labelled: DataFrame, label: str, texts: int = 5000) -> SubwordClassifier:
-    """Train on about ``texts`` whole texts of ``labelled(text, <label>)``, chosen by a hash of the text.
+    """Train on about ``texts`` whole texts of ``labelled(doc_id, text, <label>)``, whatever the number of rows.
 
-    Rows whose label is null are ignored; at least one labelled row is needed.
+    Rows are chosen by a hash of their id and text, so reruns learn the same, and copies under
+    different ids are drawn one by one. Rows without a label or text are ignored; at least one other
+    row is needed.
     """
-    labelled = labelled.where(F.col(label).isNotNull())
+    labelled = labelled.where(F.col(label).isNotNull() & F.col("text").isNotNull())
     n = labelled.count()
     if not n:
-        raise ValueError("no labelled rows to learn from")
-    share = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20) < texts / n
-    rows = labelled.where(share).select("text", F.col(label).cast("int").alias("label")).orderBy(F.xxhash64("text")).toArrow()
+        raise ValueError("no labelled texts to learn from")
+    drawn = F.xxhash64("doc_id", "text")
+    share = F.pmod(drawn, F.lit(1 << 40)) / (1 << 40) < texts / n
+    rows = labelled.where(share).select("text", F.col(label).cast("int").alias("label")).orderBy(drawn).toArrow()
     return SubwordClassifier(rows["text"].combine_chunks(), np.asarray(rows["label"]))
 
 
