@@ -1,11 +1,13 @@
 """Near duplicates, repeated strings and evaluation passages, against brute force on texts made up here."""
 
 import hashlib
+import itertools
 import random
 import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from weekcast.llm import decontaminate, graph, repeats, simhash
@@ -77,3 +79,32 @@ def test_overlaps_survive_changed_words_and_spare_clean_texts(spark, texts):
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     found = docs.select("doc_id", decontaminate.benchmark_overlaps(docs, benchmark).alias("o")).collect()
     assert {(r.doc_id, o.item_id, o.start, o.words, o.equal) for r in found for o in r.o} == {(0, 0, 50, 30, 30), (1, 1, 0, 30, 27), (7, 7, 0, 8, 8)}
+
+
+@pytest.mark.parametrize("n", range(13, 31))
+def test_a_mask_fits_between_any_changes_of_a_fifth(n):
+    places = np.fromiter(itertools.chain.from_iterable(itertools.combinations(range(1, n - 1), n // 5)), np.int64).reshape(-1, n // 5)
+    missed = (1 << places).sum(axis=1)
+    for mask in decontaminate.MASKS:
+        for at in range(n - len(mask) + 1):
+            missed = missed[missed & int(mask[::-1], 2) << at != 0]
+    assert not len(missed)
+
+
+@pytest.mark.parametrize("n", [5, 6, 7, 8, 9, 10, 11, 12, 13, 15, 16])
+def test_items_are_found_wherever_a_fifth_is_changed(n):
+    item = [f"w{i}" for i in range(n)]
+    changed = [" ".join("other" if i in c else w for i, w in enumerate(item)) for c in itertools.combinations(range(1, n - 1), n // 5)]
+    found = decontaminate.SpacedSeedIndex([7], pa.array([" ".join(item)])).overlaps(pa.array(changed))
+    assert found == [[{"item_id": 7, "start": 0, "words": n, "equal": n - n // 5}]] * len(changed)
+
+
+def test_longest_overlap_equals_brute_force():
+    rand = random.Random(8)
+    item = [f"w{i}" for i in range(40)]
+    index = decontaminate.SpacedSeedIndex([7], pa.array([" ".join(item)]))
+    for _ in range(500):
+        same = [rand.random() < 0.75 for _ in item]
+        longest = max((b - a for a in range(40) for b in range(a + 13, 41) if same[a] and same[b - 1] and 5 * sum(same[a:b]) >= 4 * (b - a)), default=0)
+        found = index.overlaps(pa.array([" ".join(w if s else "other" for w, s in zip(item, same))]))[0]
+        assert (found[0]["words"] if found else 0) == longest

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,8 +13,9 @@ from pyspark.sql.functions import arrow_udf
 
 from weekcast.llm.text import blocks, corpus_table, encode, hash_strings, mix, split_words
 
-#: Which of ten neighbouring words a hash covers; any of the others may differ.
-MASKS = ("1110010111", "1101101011", "1011110110", "1111111000")
+#: Which neighbouring words a hash covers; any of the others may differ. Wherever a fifth of 13 or
+#: more words is changed, first and last excepted, one of these masks fits between the changes.
+MASKS = ("11110111", "11101001011", "110100011011", "1101010001011", "1100101111", "1111001000101")
 #: Words of the evaluation set that one broadcast table holds.
 WORDS_AT_ONCE = 1 << 20
 OVERLAPS = "array<struct<item_id: long, start: long, words: long, equal: long>>"
@@ -40,6 +43,12 @@ def _seeds(hashes: np.ndarray, mask: str) -> np.ndarray:
     return mix(seeds)
 
 
+def short_masks(n: int, changes: int) -> set[str]:
+    """Masks over all of ``n`` words, one of which fits wherever ``changes`` words between the ends differ."""
+    parts = changes + 2
+    return {"1" + "".join("01"[i % parts not in gone] for i in range(n - 2)) + "1" for gone in combinations(range(parts), changes)}
+
+
 class SpacedSeedIndex:
     """Masked hashes of evaluation items, to find texts that share a passage with them.
 
@@ -53,8 +62,8 @@ class SpacedSeedIndex:
         self.bounds, self.words = word_hashes(texts)
         item = np.repeat(np.arange(len(self.ids)), np.diff(self.bounds))
         self.tables = {}
-        masks = {*MASKS} | {"1" * int(n) for n in np.diff(self.bounds) if 5 <= n < len(MASKS[0])}
-        for mask in sorted(masks):
+        short = {int(n) for n in np.diff(self.bounds) if 5 <= n < least}
+        for mask in sorted({*MASKS}.union(*(short_masks(n, int(n * (1 - similarity) + 1e-9)) for n in short))):
             seeds = _seeds(self.words, mask)
             place = np.arange(len(seeds))
             inside = item[place] == item[place + len(mask) - 1] if len(seeds) else np.zeros(0, bool)
@@ -97,9 +106,9 @@ class SpacedSeedIndex:
         lowest = np.minimum.accumulate(gain)
         ends = np.flatnonzero(equal) + 1
         starts = np.searchsorted(-lowest, -gain[ends] - 1e-9)  # the first place from which enough words are equal
+        starts = ends[np.searchsorted(ends, starts, side="right")] - 1  # from there, the first equal word
         longest = int(np.argmax(ends - starts))
         start, stop = int(starts[longest]), int(ends[longest])
-        start += int(np.argmax(equal[start:stop]))
         if stop - start < min(self.least, last - first):
             return None
         return {"item_id": int(self.ids[item]), "start": int(a - begin + start), "words": stop - start, "equal": int(equal[start:stop].sum())}
