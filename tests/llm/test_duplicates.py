@@ -70,6 +70,23 @@ def test_removed_bytes_equal_brute_force(texts, monkeypatch, wide):
         assert (hashlib.sha256(bytes(found[i].kept)).digest(), found[i].n_removed, found[i].n_spans) == (hashlib.sha256(kept).digest(), int(gone.sum()), spans)
 
 
+def test_a_passage_in_many_texts_is_not_sorted_in_one_piece(texts, monkeypatch):
+    shared, length, sort = prose(500, 30).encode()[:120].decode("utf-8", "ignore"), 100, repeats._sort_buckets
+
+    def checked(batches, length):
+        def small():
+            for batch in batches:
+                assert max(Counter(batch.column(0).to_pylist()).values(), default=0) <= 8
+                yield batch
+
+        return sort(small(), length)
+
+    monkeypatch.setattr(repeats, "WIDE", 8)
+    monkeypatch.setattr(repeats, "_sort_buckets", checked)
+    found = repeats.remove_repeats(texts([f"{prose(s, 30)}{s:02}{shared}{s:02}{prose(s + 50, 25)}" for s in range(40)]), length).collect()
+    assert all(r.n_spans == 1 and len(shared.encode()) <= r.n_removed <= len(shared.encode()) + 2 for r in found)
+
+
 def test_overlaps_survive_changed_words_and_spare_clean_texts(spark, texts):
     items = [prose(s, 30) for s in range(100, 105)] + ["one two three", None, prose(105, 8)]
     changed = items[1].split()

@@ -17,8 +17,8 @@ from weekcast.session import materialize
 GRAM = 24
 #: A perfect difference set: for any two residues modulo 31, some shift takes both into the set.
 COVER, PERIOD = (1, 5, 11, 24, 25, 27), 31
-#: A bucket with more different surroundings than this is divided by the bytes they share.
-WIDE, SLICE = 2048, 16
+#: A bucket with more different surroundings than this is not sorted; hashes of its strings are counted.
+WIDE = 2048
 #: Bytes of candidate text that are sorted together.
 SORTED_AT_ONCE = 2 << 20
 
@@ -149,15 +149,14 @@ def _sort_buckets(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
         opens = np.append(True, (text[1:] != text[:-1]) | (place[1:] != place[:-1] + 1))[: len(text)]
         first = np.flatnonzero(opens)
         keys = table.select(["bucket", "around"]).take(pa.array(text[first])).combine_chunks()
-        start = place[first] + np.asarray(table["skip"])[text[first]]
         count = np.diff(np.append(first, len(text)))
-        return pa.record_batch([*(pa.concat_arrays(c.chunks) if c.num_chunks else pa.array([], pa.int64()) for c in keys.columns), pa.array(start), pa.array(count)], ["bucket", "around", "start", "count"])
+        return pa.record_batch([*(pa.concat_arrays(c.chunks) if c.num_chunks else pa.array([], pa.int64()) for c in keys.columns), pa.array(place[first]), pa.array(count)], ["bucket", "around", "start", "count"])
 
     held, size = [], 0
     for batch in batches:
-        keys = np.asarray(batch["key"])
+        keys = np.asarray(batch["bucket"])
         if size >= SORTED_AT_ONCE:
-            split = int(np.searchsorted(keys, held[-1]["key"][-1].as_py(), side="right"))
+            split = int(np.searchsorted(keys, held[-1]["bucket"][-1].as_py(), side="right"))
             if split < len(keys):
                 yield sort([*held, batch.slice(0, split)])
                 held, size, batch = [], 0, batch.slice(split)
@@ -168,6 +167,37 @@ def _sort_buckets(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
         yield sort(held)
 
 
+def _string_hashes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """A hash of every ``length``-byte string of each piece, and where in the piece it starts."""
+    for batch in batches:
+        for at in range(0, len(batch), 1024):
+            part = batch.slice(at, 1024)
+            data, bounds = _bytes(part["piece"])
+            counts = np.diff(bounds) - length + 1
+            piece = np.repeat(np.arange(len(counts)), counts)
+            start = np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
+            begin = bounds[piece] + start
+            string = StringHashes(data).of(begin, begin + length).view(np.int64)
+            keys = part.select(["bucket", "around"]).take(pa.array(piece))
+            yield pa.record_batch([*keys.columns, pa.array(start), pa.array(string)], ["bucket", "around", "start", "string"])
+
+
+def _counted_repeats(pieces: DataFrame, length: int) -> DataFrame:
+    """Runs of repeated suffixes in ``pieces(bucket, around, piece)``, however many share a string.
+
+    Counts are added up before and after the shuffle, so no task holds all pieces of a bucket. They
+    are written before the join, as Spark divides a frequent key only between unaggregated sides.
+    """
+    fields = "bucket long, around long, start long, string long"
+    strings = materialize(pieces.mapInArrow(lambda batches: _string_hashes(batches, length), fields), "crowded-strings")
+    repeated = materialize(strings.groupBy("bucket", "string").agg(F.count("*").alias("n")).where("n > 1"), "repeated-strings")
+    starts = strings.join(repeated, ["bucket", "string"], "left_semi").groupBy("bucket", "around").agg(F.sort_array(F.collect_list("start")).alias("starts"))
+    first = "filter(starts, (s, i) -> i = 0 or get(starts, i - 1) < s - 1)"
+    last = "filter(starts, (s, i) -> i = size(starts) - 1 or get(starts, i + 1) > s + 1)"
+    runs = starts.selectExpr("bucket", "around", f"inline(arrays_zip({first}, {last})) as (first, last)")
+    return runs.selectExpr("bucket", "around", "first as start", "last - first + 1 as count")
+
+
 def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
     """Each text's bytes outside its spans, how many bytes went, and in how many separate runs."""
     kept, removed, runs = [], [], []
@@ -201,29 +231,24 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     Suffixes are put in buckets by a short string near their beginning (``_bucket_runs``), about one
     bucket for 190 neighbours. Only hashes are counted at first: runs alone in their bucket cannot
     repeat, and runs whose whole surroundings repeat are done. For the rest, one text of each kind
-    goes to its bucket, where the suffixes are sorted (``_repeated``). Buckets with very many
-    different surroundings are first divided by the bytes that all suffixes of a slice share.
+    goes to its bucket, where the suffixes are sorted (``_repeated``). In buckets with very many
+    different surroundings, hashes of all strings are counted instead (``_counted_repeats``).
     """
     fields = "doc_id long, text_key long, bucket long, around long, first int, origin int, count int"
     keyed = docs.selectExpr("cast(doc_id as long) as doc_id", "xxhash64(text) as text_key", "text").where("text is not null")
     runs = materialize(keyed.mapInArrow(lambda batches: _bucket_runs(batches, length), fields), "suffix-runs")
-    crowded = runs.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    crowded = materialize(runs.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "shared-buckets")
     runs = materialize(runs.join(crowded, "bucket", "left_semi"), "shared-suffix-runs")
     kinds = runs.groupBy("bucket", "around").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "text_key", "first", "origin", "count")).alias("at"))
     kinds = materialize(kinds, "suffix-kinds")
-    variants = kinds.groupBy("bucket").agg(F.count("*").alias("variants")).where("variants > 1")
+    variants = materialize(kinds.groupBy("bucket").agg(F.count("*").alias("variants")).where("variants > 1"), "bucket-variants")
     wanted = kinds.join(variants, "bucket").groupBy("at.doc_id", "at.text_key").agg(F.collect_list(F.struct("bucket", "around", "at.first", "at.origin", "at.count", "variants")).alias("runs"))
     match = keyed["doc_id"].eqNullSafe(wanted["doc_id"]) & (keyed["text_key"] == wanted["text_key"])
     pieces = keyed.join(wanted, match).select("text", F.explode("runs").alias("run")).select("text", "run.*")
-    slices = f"""explode(if(variants > {WIDE}, sequence(floor((origin - count + 1) / {SLICE}), floor(origin / {SLICE})), array(-1L)))"""
-    pieces = pieces.select("*", F.expr(slices).alias("slice")).selectExpr(
-        f"if(slice < 0, bucket, xxhash64(bucket, slice, substring(cast(text as binary), int(first + origin - slice * {SLICE} + 1), {length - SLICE + 1}))) as key",
-        "*",
-        f"if(slice < 0, 0L, greatest(0L, origin - slice * {SLICE} - {SLICE - 1})) as skip",
-        f"if(slice < 0, count - 1L, least(count - 1L, origin - slice * {SLICE})) as last",
-    )
-    pieces = pieces.selectExpr("key", "bucket", "around", "skip", "origin - skip as origin", f"substring(cast(text as binary), int(first + skip + 1), int(last - skip + {length})) as piece")
-    found = pieces.repartition("key").sortWithinPartitions("key").mapInArrow(lambda batches: _sort_buckets(batches, length), "bucket long, around long, start long, count long")
+    pieces = pieces.selectExpr("bucket", "around", "origin", f"substring(cast(text as binary), first + 1, count + {length - 1}) as piece", "variants")
+    few = pieces.where(f"variants <= {WIDE}").drop("variants").repartition("bucket").sortWithinPartitions("bucket")
+    found = few.mapInArrow(lambda batches: _sort_buckets(batches, length), "bucket long, around long, start long, count long")
+    found = found.union(_counted_repeats(pieces.where(f"variants > {WIDE}"), length))
     marks = found.union(kinds.where("copies > 1").selectExpr("bucket", "around", "0L", "cast(at.count as long)"))
     marks = marks.withColumnRenamed("count", "n")
     return runs.join(marks, ["bucket", "around"]).groupBy("doc_id", "text_key").agg(F.collect_list(F.expr(f"struct(first + start as start, first + start + n + {length - 1} as end)")).alias("spans"))
