@@ -10,12 +10,11 @@ from tokenizers import Tokenizer
 from weekcast.llm import bpe, packing, pages, preferences
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-ODD_TEXTS = [None, "", " ", "a  b", " a", "a ", "\n b", "x\xa0 y", "it's  don't 12a", "a\x1c b", "　 z", "<|endoftext|> q", "ä€𝄞 " * 50, "word " * 3000]
+ODD_TEXTS = [None, "", " ", "a  b", " a", "a ", "\n b", "x\xa0 y", "it's  don't 12a", "a\x1c b", "　 z", "<|endoftext|> q", "a b  <|endoftext|>  c<|endoftext|><|endoftext|>", "ä€𝄞 " * 50, "word " * 3000]
 
 
 def test_ids_equal_the_tokenizer_library():
     library = Tokenizer.from_file(VOCABULARY)
-    library.encode_special_tokens = True
     with open(VOCABULARY, "rb") as file:
         ids, ends = bpe.BytePairEncoder(file.read()).encode(pa.array(ODD_TEXTS), 0)
     for text, own in zip(ODD_TEXTS, np.split(ids, ends[:-1])):
@@ -24,7 +23,6 @@ def test_ids_equal_the_tokenizer_library():
 
 def test_packing_places_every_token_once(texts):
     library = Tokenizer.from_file(VOCABULARY)
-    library.encode_special_tokens = True
     pieces = packing.pack_documents(texts(ODD_TEXTS * 3), VOCABULARY, capacity=64).collect()
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for p in pieces:

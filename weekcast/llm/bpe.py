@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -30,18 +31,19 @@ class BytePairEncoder:
     """Ids of a byte-level BPE vocabulary, equal to those of the library that defines the file format.
 
     A token never spans the left side of a blank that follows another character than white space,
-    so texts are cut there and each distinct word is encoded once and remembered. Special tokens'
-    strings in a text are ordinary text.
+    so texts are cut there and each distinct word is encoded once and remembered. Texts that hold the
+    string of an added token are encoded whole, and the string gets that token's id.
     """
 
     _shared: dict[int, "BytePairEncoder"] = {}
 
     def __init__(self, vocabulary: bytes):
         spec = json.loads(vocabulary)
-        special = {t["content"] for t in spec["added_tokens"]}
+        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         letters = _byte_letters()
         ranks = {bytes(letters[c] for c in token): rank for token, rank in spec["model"]["vocab"].items() if token not in special}
-        self._bpe = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self._bpe = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        self._whole = "|".join([JOINED, *map(re.escape, special)])
         self._widths = np.zeros(max(ranks.values()) + 1, np.int64)
         self._widths[list(ranks.values())] = [len(token) for token in ranks]
         self._forget()
@@ -90,7 +92,7 @@ class BytePairEncoder:
         texts = plain(texts)
         if not len(texts):
             return np.zeros(0, np.int32), np.zeros(0, np.int64)
-        whole = np.asarray(pc.match_substring_regex(texts, JOINED))
+        whole = np.asarray(pc.match_substring_regex(texts, self._whole))
         parts = pc.split_pattern(pc.if_else(pa.array(whole), "", texts), " ")
         codes, distinct = encode(parts.values)
         bounds = np.asarray(parts.offsets).astype(np.int64)
@@ -98,7 +100,7 @@ class BytePairEncoder:
         starts = self._ends[places][codes]
         sizes = (self._ends[places + 1] - self._ends[places])[codes]
         openings = pc.if_else(pa.array(whole), texts, parts.values.take(pa.array(bounds[:-1])))
-        heads = [np.array(self._bpe.encode_ordinary(text), np.int32) for text in openings.to_pylist()]  # no blank before these
+        heads = [np.array(self._bpe.encode(text, allowed_special="all"), np.int32) for text in openings.to_pylist()]  # no blank before these
         sizes[bounds[:-1]] = [len(head) for head in heads]
         sizes[bounds[1:] - 1] += 1
         after = np.cumsum(sizes, dtype=np.int64)
