@@ -157,16 +157,36 @@ def test_procurement_helpers(spark):
 def test_wide_csv_binds_roles_by_position(spark, scratch):
     from weekcast.sources.workbook import read_wide_csv
 
-    header = ['"Period_year"', '"Period_week"', '"Period_month"', '"Sales, roubles"'] + [f'"c{i}"' for i in range(4, 37)]
-    values = ["2019.0", "53", "2018-12-31", "41535567.338999964"] + ["0"] * 33
-    values[14], values[31], values[33], values[36] = "25.5", " ", "0.0", "7"
+    header = ['"Period_year"', '"Period_week"', '"Period_month"', '"Sales, roubles"'] + ['"same name"'] * 143
+    values = ["2019.0", "53", "2018-12-31", "41535567.338999964"] + ["0"] * 143
+    values[5], values[14], values[31], values[33], values[36] = '"two\nlines, ""quoted"""', "25.5", " ", "0.0", "7"
     path = os.path.join(scratch, "wide.csv")
     with open(path, "w", encoding="utf-8") as f:
-        f.write(",".join(header) + "\n" + ",".join(values) + "\n")
-    r = read_wide_csv(spark, path).collect()[0]
-    assert (r["year"], r["week_no"], r["week_start"]) == (2019, 52, dt.date(2018, 12, 31))
-    assert (r["sales"], r["illness"], r["tv_spend"], r["digital_spend"], r["search_volume"]) == (
+        f.write("\n".join([",".join(header), ",".join(values), ",".join(["2019", "1", "43472"] + [""] * 144)]) + "\n")
+    first, second = read_wide_csv(spark, path).orderBy("line_no").collect()
+    assert (first["line_no"], first["year"], first["week_no"], first["week_start"]) == (1, 2019, 52, dt.date(2018, 12, 31))
+    assert (first["sales"], first["illness"], first["tv_spend"], first["digital_spend"], first["search_volume"]) == (
         41535567.338999964, 25.5, 0.0, 0.0, 7.0)
+    assert (second["line_no"], second["week_start"], second["sales"], second["tv_spend"]) == (2, dt.date(2019, 1, 7), None, None)
+
+
+def test_wide_csv_round_trip_equals_the_workbook_panel(spark, scratch):
+    from weekcast.sources.workbook import read_wide_csv, write_wide_csv
+
+    # Made-up workbook cells for the test: repeated column names, an older upload, a blank week and text to be quoted.
+    rows = [("old.xlsx", 7, 2, "2019-01-07", T0), ("old.xlsx", 7, 3, "1", T0)]
+    for path in ("a/b c.xlsx", "old.xlsx"):
+        rows += [(path, 5, 0, "Period, all", T1), (path, 6, 0, "week", T1), (path, 6, 1, "week", T1), (path, 9, 2, " ", T1)]
+        for k in range(12):
+            row = [(0, "2019.0"), (1, str(k + 1)), (2, str(43472 + 7 * k)), (3, f"{k}.5"), (31, " " if k % 2 else ""), (40, 'a "b",\nc')]
+            rows += [(path, 10 + k, c, text, T1) for c, text in row] + [(path, 10 + k, 147, "a comment", T1)]
+    table = cells(spark, rows + rows[:9]).repartition(5)
+    write_wide_csv(table, scratch + "/csv")
+    columns = ["file_path", "year", "week_no", "week_start", "sales", "illness", "tv_spend", "digital_spend", "search_volume"]
+    read = read_wide_csv(spark, scratch + "/csv")
+    want = workbook_panel(table).where("week_start is not null").orderBy("file_path", "sheet_row").select(*columns).collect()
+    assert len(want) == 24 and read.orderBy("file_path", "line_no").select(*columns).collect() == want
+    assert [r["line_no"] for r in read.where("file_path = 'old.xlsx'").orderBy("line_no").collect()] == list(range(1, 13))
 
 
 def test_relabel_long_and_wide(spark):
@@ -174,6 +194,6 @@ def test_relabel_long_and_wide(spark):
 
     df = spark.createDataFrame([("feature_week", 1.0), ("other", 2.0)], "feature string, phi double")
     names = [r["feature"] for r in relabel(df, column="feature").collect()]
-    assert names == ["Week of the year", "other"]
+    assert names == ["week number", "other"]
     wide = spark.createDataFrame([(1, 2)], "feature_week int, x int")
-    assert relabel(wide).columns == ["Week of the year", "x"]
+    assert relabel(wide).columns == ["week number", "x"]

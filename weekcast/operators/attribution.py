@@ -166,4 +166,4 @@ def tree_attributions(rows: DataFrame, ens: Ensemble, features: list[str], keys:
             for i, f in enumerate(features)
         ]
     )
-    return wide.select(*keys, F.inline(pairs)).withColumn("base_value", F.lit(base_value(ens)))
+    return wide.select(*keys, F.inline(pairs)).withColumn("base_value", F.expr(sql_double(base_value(ens))))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from weekcast.functions.exprs import format_week, ratio
 from weekcast.operators import seasonal
 from weekcast.operators.features import illness_feature_columns, sales_feature_columns
-from weekcast.operators.series import ILLNESS_HORIZONS, SALES_HORIZONS
+from weekcast.operators.series import ILLNESS_HORIZONS, SALES_HORIZONS, last_observable_week, series_window
 from weekcast.operators.trees import Ensemble, ensemble_walk_expr, model_name
 
 FORECAST_COLUMNS = (
@@ -71,15 +71,12 @@ def scoring_table(panel: DataFrame, y: str, feature_stages, keys: Sequence[str])
     the seasonal lookups of the later stages.
     """
     from weekcast.operators.features import apply_stages
-    from weekcast.operators.series import series_window
 
     w = series_window(keys)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    observable = F.col(y).isNotNull() & F.lag(y, 1).over(w).isNotNull()
     first, *rest = feature_stages(w)
     head = {
         "anchor_sales": F.col(y),
-        "_anchor": F.max(F.when(observable, F.col("week_start"))).over(whole),
+        "_anchor": last_observable_week(y, keys),
         **first,
     }
     keep = [*keys, "week_start", f"_sum_{y}", f"_count_{y}"]
@@ -171,9 +168,12 @@ def closed_form_forecast(panel: DataFrame, horizons: int = SALES_HORIZONS,
     )
 
 
-def mask_after(panel: DataFrame, cutoff: str,
+def mask_after(panel: DataFrame, cutoff: str | Column,
                measures: Sequence[str] = ("sales", "packs", "prescriptions", "illness", "search_volume")) -> DataFrame:
-    """Hide measures observed after ``cutoff`` (media plans stay), for backtests."""
+    """Hide measures observed after ``cutoff`` (media plans stay), for backtests.
+
+    The cutoff is one date, or a column that holds each series' own.
+    """
     late = F.col("week_start") > F.lit(cutoff).cast("date")
     return panel.withColumns(
         {m: F.when(late, F.lit(None).cast("double")).otherwise(F.col(m)) for m in measures if m in panel.columns}

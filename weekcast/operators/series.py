@@ -34,6 +34,13 @@ def lead(c: str, n: int, w: WindowSpec) -> Column:
     return F.lead(c, n).over(w) if n > 0 else F.col(c)
 
 
+def last_observable_week(y: str = "sales", keys: Sequence[str] = ("series_id",)) -> Column:
+    """The last week of a row's series whose value and the one before are both present: its anchor."""
+    w = series_window(keys)
+    observable = F.col(y).isNotNull() & F.lag(y, 1).over(w).isNotNull()
+    return F.max(F.when(observable, F.col("week_start"))).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+
+
 def horizon_target(y: str, h: int, w: WindowSpec) -> Column:
     """y[t+h-1] / y[t-1]; horizon 1 is the row itself."""
     return ratio(lead(y, h - 1, w), lag(y, 1, w))

@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_NODES = 500_000
+# Stands for a child that a split does not name.
+MISSING = -1
 
 NODE_COLUMNS = (
     "model_name",
@@ -70,7 +72,11 @@ class Ensemble:
 
 def load_ensembles(model_trees: DataFrame, model_inputs: DataFrame | None = None,
                    names: Iterable[str] | None = None) -> dict[str, Ensemble]:
-    """Read the node table of the named models (all when ``names`` is None)."""
+    """Read the node table of the named models (all when ``names`` is None).
+
+    Rows that reach a leaf without a value, or a child that is not named, have no prediction. A
+    split without a threshold sends every value to the right.
+    """
     nodes = model_trees.select(*NODE_COLUMNS)
     inputs = model_inputs
     if names is not None:
@@ -85,14 +91,17 @@ def load_ensembles(model_trees: DataFrame, model_inputs: DataFrame | None = None
     for r in nodes.dropDuplicates(["model_name", "tree_id", "node_id"]).collect():
         trees = by_model.setdefault(r["model_name"], {})
         tree = trees.setdefault(r["tree_id"], Tree(r["tree_id"], float(r["tree_weight"]), {}))
+        leaf = r["feature"] is None
+        children = [None if leaf else MISSING if r[c] is None else r[c] for c in ("left_node", "right_node")]
         tree.nodes[r["node_id"]] = Node(
             r["feature"],
-            None if r["threshold"] is None else float(r["threshold"]),
-            r["left_node"],
-            r["right_node"],
-            None if r["leaf_value"] is None else float(r["leaf_value"]),
+            None if leaf else -math.inf if r["threshold"] is None else float(r["threshold"]),
+            *children,
+            None if not leaf else math.nan if r["leaf_value"] is None else float(r["leaf_value"]),
             float(r["cover"]),
         )
+        if MISSING in children:
+            tree.nodes[MISSING] = Node(None, None, None, None, math.nan, 0.0)
     inputs_by_model: dict[str, list[str]] = {}
     if inputs is not None:
         for r in inputs.dropDuplicates(["model_name", "position"]).orderBy("model_name", "position").collect():
@@ -104,10 +113,10 @@ def load_ensembles(model_trees: DataFrame, model_inputs: DataFrame | None = None
 
 
 def sql_double(v: float) -> str:
-    """A double literal in SQL text that parses back to exactly ``v``."""
+    """A double literal in SQL text that parses back to exactly ``v``; NULL for NaN."""
     v = float(v)
     if math.isnan(v):
-        return "CAST('NaN' AS DOUBLE)"
+        return "CAST(NULL AS DOUBLE)"
     if math.isinf(v):
         return "CAST('Infinity' AS DOUBLE)" if v > 0 else "CAST('-Infinity' AS DOUBLE)"
     text = repr(v)

@@ -271,6 +271,30 @@ def box_cox(spark: SparkSession, data_dir: str) -> DataFrame:
     return t.select("series_id", "week_start", "sales", "shift", "lambda", "transformed")
 
 
+def driver_report(spark: SparkSession, data_dir: str, labels: dict[str, str] = feat.EXPLAIN_LABELS) -> DataFrame:
+    """Everything known about each driver of sales growth in one row, with display names from ``labels``.
+
+    Also writes the association matrix with display names on both axes.
+    """
+    ensure_checkpoint_dir(spark)
+    out = output_dir(spark, "driver_report")
+    rows = stage(explain_rows(panel(spark, data_dir)), out + "/rows")
+    model = growth_model(spark, data_dir)
+    attr = stage(attributions(rows, model, carry=("_level",)), out + "/attributions")
+    matrix = stage(phik_matrix(association_rows(rows, model), [*FEATURES, "prediction"]), out + "/matrix")
+    named = feat.relabel(feat.relabel(matrix, labels, "col_a"), labels, "col_b")
+    named.write.parquet(out + "/named_matrix")
+    value = factor_values(attr).groupBy("feature").agg(F.sum("value_rub").alias("value_rub"))
+    importance = permutation_importance(rows, model, FEATURES, "growth", KEYS).select("feature", "importance_mean")
+    association = matrix.filter("col_b = 'prediction'").select(F.col("col_a").alias("feature"), F.col("phik").alias("phik_to_prediction"))
+    report = summary(attr, k=len(FEATURES)).withColumn("label", F.col("feature"))
+    for part in (value, importance, association):
+        report = report.join(part, "feature", "left")
+    return feat.relabel(report, labels, "label").select(
+        "rank", "feature", "label", "mean_abs_phi", "mean_phi", "importance_mean", "phik_to_prediction", "value_rub"
+    )
+
+
 def driver_explanation_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole explanation flow; returns the global driver ranking.
 
