@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from weekcast.llm.text import blocks, corpus_table, plain, split_words
 from weekcast.llm.vectors import BestLists, ranked
-from weekcast.session import materialize
+from weekcast.session import materialize, ship_package
 
 #: Documents of one tree, and of a branch that is scored whole; branches below so many others are, too.
 TREE, LEAF, DEPTH = 1 << 14, 64, 200
@@ -158,6 +158,7 @@ def best_documents(documents: DataFrame, items: DataFrame, k: int = 10) -> DataF
     Null and empty texts have no terms. Rows without an id take no part; items of one id count as
     one, repeated documents as several.
     """
+    ship_package(documents.sparkSession)
     documents = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     items = items.select("item_id", "text").where("item_id is not null and text is not null")
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0

@@ -5,44 +5,45 @@ from __future__ import annotations
 import heapq
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekcast.llm.text import corpus_table
+from weekcast.llm.vectors import BestLists, dense, gathered, query_blocks, ranked, usable
+from weekcast.session import materialize
 
-#: Vectors of one leaf that a task takes on; fuller leaves are shared out.
+#: Vectors of one leaf that are stored together; fuller leaves are shared out.
 LEAF_PART = 1 << 15
 
 
-def unit_vectors(vectors: pa.Array, width: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Rows that can be compared, and their vectors in double precision, scaled to length 1.
+def unit_vectors(vectors: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows whose vector has a direction, and their vectors scaled to length 1.
 
-    Null, empty and zero vectors, those with a null or non-finite component and those of another
-    ``width`` than asked for are left out. Sums run over components in order, so equal vectors
-    get equal results wherever they stand.
+    Sums run over components in order, so equal vectors get equal results wherever they stand.
     """
-    rows = [i for i, v in enumerate(vectors.to_pylist()) if v and None not in v and (width is None or len(v) == width)]
-    if width is None:
-        rows = [i for i in rows if len(vectors[i]) == len(vectors[rows[0]])]
-    if not rows:
-        return np.zeros(0, np.int64), np.zeros((0, width or 1))
-    table = np.array(vectors.take(pa.array(rows)).to_pylist(), np.float64)
+    table = dense(vectors, width)
     squares = np.zeros(len(table))
     for column in table.T:
         squares += column * column
-    good = np.isfinite(squares) & (squares > 0)
-    return np.array(rows)[good], table[good] / np.sqrt(squares[good])[:, None]
+    good = np.flatnonzero(np.isfinite(squares) & (squares > 0))
+    return good, table[good] / np.sqrt(squares[good])[:, None]
 
 
-def cosines(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """All cosines of unit vectors, summed component by component."""
-    out = np.zeros((len(queries), len(points)))
-    for a, b in zip(queries.T, points.T):
-        out += a[:, None] * b[None, :]
-    return out
+def nearest(names: np.ndarray, queries: np.ndarray, rows: np.ndarray, ids: np.ndarray, points: np.ndarray, best: BestLists) -> None:
+    """Offer all ``points`` to the queries ``rows``; cosines that matter are summed component by component."""
+    size = max(1, (1 << 22) // max(len(ids), 1))
+    for low in range(0, len(rows), size):
+        some = rows[low : low + size]
+        close = (queries[some] @ points.T >= best.bar[some, None] - 1e-9) & (names[some, None] != ids)
+        row, point = np.nonzero(close)
+        scores = np.zeros(len(row))
+        for a, b in zip(queries[some].T, points.T):
+            scores += a[row] * b[point]
+        best.offer(some[row], ids[point], scores)
 
 
 class KMeansTree:
@@ -51,31 +52,29 @@ class KMeansTree:
     def __init__(self, sample: np.ndarray, branches: int, leaf: int, seed: int = 1):
         self.centres: list[np.ndarray] = []
         self.children: list[list[int]] = []  # inner nodes by number, leaf k as -1 - k
-        self.leaves = 0
+        self.paths: list[list[np.ndarray]] = []  # for each leaf, the centres on the way to it
         self._random = np.random.default_rng(seed)
-        self.root = self._grow(sample, branches, leaf)
+        self.root = self._grow(sample, branches, leaf, [])
 
-    def _grow(self, rows: np.ndarray, branches: int, leaf: int) -> int:
+    def _grow(self, rows: np.ndarray, branches: int, leaf: int, path: list[np.ndarray]) -> int:
         distinct = np.unique(rows, axis=0) if len(rows) > leaf else rows[:1]
-        if len(rows) <= leaf or len(distinct) < 2:
-            self.leaves += 1
-            return -self.leaves
-        centres = self._random.permutation(distinct)[:branches]
-        for _ in range(8):
+        if len(distinct) > 1:
+            centres = self._random.permutation(distinct)[: min(branches, 1 + len(rows) // leaf)]
+            for _ in range(8):
+                nearest = np.argmax(rows @ centres.T, axis=1)
+                sums = np.stack([rows[nearest == k].sum(axis=0) for k in range(len(centres))])
+                lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+                centres = np.where(lengths > 0, sums / np.maximum(lengths, 1e-300), centres)
             nearest = np.argmax(rows @ centres.T, axis=1)
-            sums = np.stack([rows[nearest == k].sum(axis=0) for k in range(len(centres))])
-            lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-            centres = np.where(lengths > 0, sums / np.maximum(lengths, 1e-300), centres)
-        nearest = np.argmax(rows @ centres.T, axis=1)
-        if (nearest == nearest[0]).all():
-            self.leaves += 1
-            return -self.leaves
-        used = np.unique(nearest)
-        node = len(self.centres)
-        self.centres.append(centres[used])
-        self.children.append([])
-        self.children[node] = [self._grow(rows[nearest == k], branches, leaf) for k in used]
-        return node
+            used = np.unique(nearest)
+            if len(used) > 1:
+                node = len(self.centres)
+                self.centres.append(centres[used])
+                self.children.append([])
+                self.children[node] = [self._grow(rows[nearest == k], branches, leaf, [*path, centres[k]]) for k in used]
+                return node
+        self.paths.append(path)
+        return -len(self.paths)
 
     def leaf_of(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf that each vector belongs to."""
@@ -89,136 +88,131 @@ class KMeansTree:
                 waiting += [(child, rows[nearest == k]) for k, child in enumerate(self.children[node])]
         return out
 
-    def best_bins(self, query: np.ndarray) -> Iterator[int]:
-        """Leaves in the order of a best-bin-first search: always on from the nearest branch seen so far."""
-        queue = [(0.0, self.root)]
+    def best_bins(self, query: np.ndarray) -> Iterator[tuple[float, int]]:
+        """Leaves by rising distance, each with it: always on from the nearest branch seen so far.
+
+        A branch is no nearer than the one it belongs to.
+        """
+        queue = [(-math.inf, self.root)]
         while queue:
-            _, node = heapq.heappop(queue)
+            distance, node = heapq.heappop(queue)
             if node < 0:
-                yield -1 - node
+                yield distance, -1 - node
             else:
-                for distance, child in zip((-(self.centres[node] @ query)).tolist(), self.children[node]):
-                    heapq.heappush(queue, (distance, child))
+                for own, child in zip((-(self.centres[node] @ query)).tolist(), self.children[node]):
+                    heapq.heappush(queue, (max(distance, own), child))
+
+    def distances(self, queries: np.ndarray, leaf: int) -> np.ndarray:
+        """The distance at which each query comes to ``leaf``."""
+        out = np.full(len(queries), -math.inf)
+        for centre in self.paths[leaf]:
+            out = np.maximum(out, -(queries @ centre))
+        return out
 
 
 class TreeIndex:
-    """A tree over all rows of ``vectors(vec_id, embedding)``, fitted on a bounded sample and calibrated on all rows."""
+    """A tree over all rows of ``vectors(vec_id, embedding)``, fitted on a bounded sample and calibrated on other rows."""
 
-    def __init__(self, vectors: DataFrame, k: int = 5, recall: float = 0.97, sample: int = 20_000, probes: int = 100, leaf: int = 200):
-        """Fit on about ``sample`` rows, then measure how many leaves ``probes`` of them need.
+    def __init__(self, vectors: DataFrame, k: int = 5, recall: float = 0.97, sample: int = 20_000, probes: int = 200, leaf: int = 200):
+        """Fit on about ``sample`` rows, half of all at most, then measure how many leaves ``probes`` others need.
 
         The probes' true ``k`` nearest are found by one scan of all rows; ``visits`` is the least
         number of leaves at which a share of ``recall`` of them lies in a visited leaf.
         """
-        self.vectors, self.k = vectors.select(F.col("vec_id").cast("long"), "embedding").where("vec_id is not null"), k
-        n = self.vectors.count()
-        chosen = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)) / (1 << 20) < sample / max(n, 1)
-        rows = self.vectors.where(chosen).orderBy(F.xxhash64("vec_id"), "vec_id").toArrow()
-        used, table = unit_vectors(rows["embedding"].combine_chunks())
-        self.width = table.shape[1] if len(used) else 0
-        self.tree = KMeansTree(table, 16, max(8, leaf * len(table) // max(n, 1)))
-        self._spark = vectors.sparkSession
-        self._shared = self._spark.sparkContext.broadcast(self.tree)
-        self.visits = self._calibrate(np.asarray(rows["vec_id"])[used][:probes], table[:probes], recall) if len(used) else 1
-
-    def _calibrate(self, ids: np.ndarray, probes: np.ndarray, recall: float) -> int:
-        shared, width, k = self._shared, self.width, self.k
-
-        def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                rows, points = unit_vectors(batch.column(1), width)
-                if len(rows):
-                    names, leaves = np.asarray(batch.column(0))[rows], shared.value.leaf_of(points)
-                    query, point, score = _top(ids, probes, names, points, k)
-                    yield pa.record_batch([pa.array(query), pa.array(leaves[point]), pa.array(names[point]), pa.array(score)], ["query", "leaf", "vec_id", "score"])
-
-        found = self.vectors.mapInArrow(nearest, "query long, leaf long, vec_id long, score double")
-        true = found.withColumn("rank", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))).where(F.col("rank") <= k).collect()
-        order = [{leaf: i for i, leaf in enumerate(self.tree.best_bins(p))} for p in probes]
-        needed = sorted(order[r["query"]][r["leaf"]] + 1 for r in true)
-        return needed[min(len(needed) - 1, math.ceil(recall * len(needed)))] if needed else 1
-
-    def search(self, queries: DataFrame) -> DataFrame:
-        """``(query_id, rank, vec_id, score)``: the ``k`` nearest other rows found for each row of ``queries``.
-
-        Rows meet in their leaf, where one task compares them block by block; leaves that hold many
-        rows are shared out among tasks. Equal cosines go to the smaller ``vec_id``. A query visits
-        more leaves than calibrated if those hold too few rows.
-        """
-        shared, width, k, visits = self._shared, self.width, self.k, self.visits
+        usable_rows = usable(vectors).dropDuplicates(["vec_id"])
+        size = usable_rows.agg(F.count("*").alias("n"), F.mode(F.size("embedding")).alias("width")).first()
+        self.k, self.width, n = k, size["width"] or 0, max(size["n"], 1)
+        self.vectors = usable_rows.where(F.size("embedding") == self.width)
+        place, share = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)) / (1 << 20), min(0.5, sample / n)
+        rows = self.vectors.where(place < share).orderBy(F.xxhash64("vec_id"), "vec_id").toArrow()
+        table = unit_vectors(rows["embedding"], self.width)[1]
+        self.tree = KMeansTree(table, 16, max(8, leaf * len(table) // n))
+        self._shared = vectors.sparkSession.sparkContext.broadcast(self.tree)
+        self.placed = self._place()
+        counts = self.placed.groupBy("leaf").count().collect()
+        self.sizes = {r["leaf"]: r["count"] for r in counts}
+        others = self.vectors.where((place >= share) & (place < share + probes / n)).toArrow()
+        self.visits = self._calibrate(others, recall)
+
+    def _place(self) -> DataFrame:
+        """All rows beside those of their leaf, written once to the shared folder."""
+        shared, width = self._shared, self.width
 
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 rows, points = unit_vectors(batch.column(1), width)
-                yield pa.record_batch([batch.column(0).take(pa.array(rows)), pa.array(shared.value.leaf_of(points)), _lists(points)], ["vec_id", "leaf", "vector"])
+                kept = batch.take(pa.array(rows))
+                yield pa.record_batch([*kept.columns, pa.array(shared.value.leaf_of(points))], ["vec_id", "embedding", "leaf"])
+
+        placed = materialize(self.vectors.mapInArrow(place, "vec_id long, embedding array<double>, leaf long"), "leaves")
+        full = {r["leaf"]: -(-r["count"] // LEAF_PART) for r in placed.groupBy("leaf").count().where(f"count > {LEAF_PART}").collect()}
+        parts = F.coalesce(F.try_element_at(F.create_map(*[F.lit(x) for p in full.items() for x in p]), "leaf"), F.lit(1)) if full else F.lit(1)
+        dealt = placed.repartition(32, "leaf", F.pmod(F.xxhash64("vec_id"), parts)).sortWithinPartitions("leaf")
+        return materialize(dealt, "leaves")
+
+    def _calibrate(self, probes: pa.Table, recall: float) -> int:
+        rows, table = unit_vectors(probes["embedding"], self.width)
+        every = self._compare(np.asarray(probes["vec_id"])[rows], table, np.full(len(rows), math.inf))
+        order = {int(i): {leaf: at for at, (_, leaf) in enumerate(self.tree.best_bins(p), 1)} for i, p in zip(np.asarray(probes["vec_id"])[rows], table)}
+        needed = sorted(order[r["query_id"]][r["leaf"]] for r in ranked(every, ["query_id"], "vec_id", self.k).collect())
+        return needed[min(len(needed) - 1, math.ceil(recall * len(needed)))] if needed else 1
 
-        kind = "vec_id long, leaf long, vector array<double>"
-        placed = self.vectors.mapInArrow(place, kind)
-        sizes = {r["leaf"]: r["count"] for r in placed.groupBy("leaf").count().collect()}
+    def _reach(self, queries: DataFrame) -> DataFrame:
+        """The queries, each with the distance at which its search ends."""
+        shared, width, visits, sizes, k = self._shared, self.width, self.visits, self.sizes, self.k
 
-        def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 rows, points = unit_vectors(batch.column(1), width)
-                at, leaves = [], []
-                for row, point in enumerate(points):
-                    seen = held = 0
-                    for leaf in shared.value.best_bins(point):
+                ends = []
+                for point in points:
+                    held = 0
+                    for seen, (distance, leaf) in enumerate(shared.value.best_bins(point), 1):
+                        held += sizes.get(leaf, 0)
                         if seen >= visits and held > k:
                             break
-                        at.append(row)
-                        leaves.append(leaf)
-                        seen, held = seen + 1, held + sizes.get(leaf, 0)
-                at = np.array(at, np.int64)
-                yield pa.record_batch([batch.column(0).take(pa.array(rows[at] if len(rows) else at)), pa.array(leaves, pa.int64()), _lists(points[at])], ["vec_id", "leaf", "vector"])
-
-        asked = queries.select(F.col("vec_id").cast("long"), "embedding").where("vec_id is not null").mapInArrow(visit, kind)
-        parts = {leaf: -(-n // LEAF_PART) for leaf, n in sizes.items() if n > LEAF_PART}
-        many = F.coalesce(F.element_at(F.create_map(*[F.lit(x) for p in parts.items() for x in p]), F.col("leaf")), F.lit(1)) if parts else F.lit(1)
-        asked = asked.select(F.lit(0).alias("kind"), "*", F.explode(F.sequence(F.lit(0), (many - 1).cast("int"))).alias("part"))
-        placed = placed.select(F.lit(1).alias("kind"), "*", F.pmod(F.xxhash64("vec_id"), many).cast("int").alias("part"))
-        met = asked.union(placed).repartition("leaf", "part").sortWithinPartitions("leaf", "part", "kind", "vec_id")
-        found = met.mapInArrow(lambda batches: _compare(batches, k), "query_id long, vec_id long, score double")
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
-
-
-def _lists(table: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.arange(len(table) + 1) * table.shape[1], pa.int32()), pa.array(table.ravel()))
-
-
-def _top(ids: np.ndarray, queries: np.ndarray, names: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """Each query's ``k`` nearest points but itself, as (query row, point row, cosine); ties to the smaller name."""
-    order = np.argsort(names, kind="stable")
-    found = []
-    for low in range(0, len(queries), 256):
-        scores = cosines(queries[low : low + 256], points[order])
-        scores[ids[low : low + 256, None] == names[order][None, :]] = -np.inf
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-        row = np.repeat(np.arange(len(best)), best.shape[1])
-        found.append((row + low, order[best.ravel()], scores[row, best.ravel()]))
-    query, point, score = (np.concatenate(x) for x in zip(*found))
-    real = np.isfinite(score)
-    return query[real], point[real], score[real]
-
-
-def _compare(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    """Compare each leaf part's queries, which come first, with its points, a batch at a time."""
-    leaf, ids, queries = None, np.zeros(0, np.int64), np.zeros((0, 0))
-    for batch in batches:
-        kind, name, at, part = (np.asarray(batch[c]) for c in ("kind", "vec_id", "leaf", "part"))
-        table = np.asarray(batch["vector"].flatten()).reshape(len(batch), -1)
-        group = np.stack([at, part], axis=1)
-        cuts = np.concatenate([[0], np.flatnonzero((group[1:] != group[:-1]).any(axis=1) | (kind[1:] != kind[:-1])) + 1, [len(batch)]])
-        for a, b in zip(cuts[:-1], cuts[1:]):
-            if a == b:
-                continue
-            if leaf != (now := tuple(group[a])):
-                leaf, ids, queries = now, name[:0], table[:0]
-            if kind[a] == 0:
-                ids, queries = np.concatenate([ids, name[a:b]]), np.concatenate([queries, table[a:b]])
-            elif len(ids):
-                query, point, score = _top(ids, queries, name[a:b], table[a:b], k)
-                yield pa.record_batch([pa.array(ids[query]), pa.array(name[a:b][point]), pa.array(score)], ["query_id", "vec_id", "score"])
+                    ends.append(distance)
+                kept = batch.take(pa.array(rows))
+                yield pa.record_batch([*kept.columns, pa.array(ends, pa.float64())], ["vec_id", "embedding", "reach"])
+
+        return queries.mapInArrow(search, "vec_id long, embedding array<double>, reach double")
+
+    def _compare(self, names: np.ndarray, queries: np.ndarray, reach: np.ndarray) -> DataFrame:
+        """Each task's nearest rows for one block of queries, from the leaves within their reach."""
+        asked = self.placed.sparkSession.sparkContext.broadcast((names, queries, reach))
+        shared, width, k = self._shared, self.width, self.k
+
+        def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            (names, queries, reach), tree = asked.value, shared.value
+            best, home = BestLists(len(names), k), {}
+            for block in gathered(batches, width):
+                leaves, ids = np.asarray(block["leaf"]), np.asarray(block["vec_id"])
+                points = unit_vectors(block["embedding"], width)[1]
+                order = np.argsort(leaves, kind="stable")
+                for rows in np.split(order, np.flatnonzero(np.diff(leaves[order])) + 1):
+                    leaf = int(leaves[rows[0]])
+                    near = np.flatnonzero(tree.distances(queries, leaf) <= reach + 1e-12)
+                    nearest(names, queries, near, ids[rows], points[rows], best)
+                home.update(zip(ids[np.isin(ids, best.ids)].tolist(), leaves[np.isin(ids, best.ids)].tolist()))
+            row, found, score = best.found()
+            yield pa.record_batch([pa.array(names[row]), pa.array(found), pa.array([home[i] for i in found.tolist()], pa.int64()), pa.array(score)], ["query_id", "vec_id", "leaf", "score"])
+
+        return self.placed.mapInArrow(task, "query_id long, vec_id long, leaf long, score double")
+
+    def search(self, queries: DataFrame) -> DataFrame:
+        """``(query_id, rank, vec_id, score)``: the ``k`` nearest other rows found for each row of ``queries``.
+
+        A best-bin-first search finds how far each query has to look. Every task then compares the
+        leaves it holds with the queries that reach them; these come in blocks of bounded size, so
+        no query is copied for each leaf it visits. Equal cosines go to the smaller ``vec_id``. A
+        query visits more leaves than calibrated if those hold too few rows.
+        """
+        asked = usable(queries).where(F.size("embedding") == self.width).dropDuplicates(["vec_id"])
+        found = []
+        for block in query_blocks(materialize(self._reach(asked), "reach"), self.width):
+            table = unit_vectors(block["embedding"], self.width)[1]
+            found.append(self._compare(np.asarray(block["vec_id"]), table, np.asarray(block["reach"])))
+        return ranked(reduce(DataFrame.union, found), ["query_id"], "vec_id", self.k).select("query_id", "rank", "vec_id", "score")
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

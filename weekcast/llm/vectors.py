@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weekcast.session import materialize
+from weekcast.session import materialize, ship_package
 
 #: Bytes of vectors that a task compares at a time, and that one block of queries may hold.
 POINT_BYTES, QUERY_BYTES = 16 << 20, 8 << 20
@@ -23,6 +23,7 @@ def usable(vectors: DataFrame, *columns: str) -> DataFrame:
 
     Rows with the same ``vec_id`` count as one.
     """
+    ship_package(vectors.sparkSession)
     finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == math.inf))
     kept = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("embedding"), *columns)
     return kept.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & finite)
@@ -35,16 +36,20 @@ def sharded(vectors: DataFrame, shards: int = 32) -> tuple[DataFrame, int]:
     return materialize(vectors.repartition(files, "vec_id").dropDuplicates(["vec_id"]), "vectors"), size["width"] or 0
 
 
-def whole_numbers(vectors: pa.Array, width: int) -> np.ndarray:
-    """``floor(256 * x)`` of every component, shorter vectors filled with zeros."""
+def dense(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """One row per vector, shorter ones filled with zeros."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
-    lengths = np.asarray(vectors.value_lengths()).astype(np.int64)
     table = np.zeros((len(vectors), width))
-    table[np.arange(width) < lengths[:, None]] = np.floor(256 * np.asarray(vectors.flatten(), np.float64))
+    table[np.arange(width) < np.asarray(vectors.value_lengths()).astype(np.int64)[:, None]] = np.asarray(vectors.flatten(), np.float64)
     return table
 
 
+def whole_numbers(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """``floor(256 * x)`` of every component, shorter vectors filled with zeros."""
+    return np.floor(256 * dense(vectors, width))
+
+
 def query_blocks(queries: DataFrame, width: int) -> Iterator[pa.Table]:
     """All ``queries`` in blocks small enough for one broadcast, dealt by a hash of their id."""
     blocks = max(1, math.ceil(queries.count() * max(width, 1) * 8 / QUERY_BYTES))
