@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from weekcast.llm.decontaminate import benchmark_overlaps
 from weekcast.llm.language import detect_language, fit
 from weekcast.llm.packing import pack_documents
-from weekcast.llm.repeats import remove_repeats, whole_characters
+from weekcast.llm.repeats import remove_repeats
 from weekcast.llm.simhash import near_duplicates
 from weekcast.llm.text import corpus_table
 from weekcast.session import materialize, ship_package
@@ -24,9 +24,23 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return docs.where(detect_language(docs, fit(docs))["lang"] != "und")
 
 
+def distinct_rows(docs: DataFrame) -> DataFrame:
+    """One row for each id and text; only rows that repeat are shuffled."""
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    repeated = materialize(keyed.groupBy("_row").count().where("count > 1"), "repeated-rows")
+    if repeated.isEmpty():
+        return docs
+    once = keyed.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
+    return keyed.join(repeated, "_row", "left_anti").unionByName(once).select(docs.columns)
+
+
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of near duplicates; rows without an id stay."""
+    """Keep one document, that with the smallest id, of each group of near duplicates.
+
+    Rows that repeat with the same id and text count once; other rows without an id stay.
+    """
     ship_package(spark)
+    docs = distinct_rows(docs)
     later = near_duplicates(docs, shingle=4, distance=4).where("doc_id <> component_id").select("doc_id").distinct()
     return docs.join(later, "doc_id", "left_anti").select(docs.columns)
 
@@ -34,9 +48,9 @@ def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut strings of 400 bytes or more that occur again; documents of which nothing is left go."""
     ship_package(spark)
-    cut = remove_repeats(docs, 400).withColumn("left", whole_characters(F.col("kept")))
-    kept = cut.where("n_removed = 0 or trim(left) <> ''")
-    changed = {"text": F.when(F.col("n_removed") > 0, F.col("left")).otherwise(F.col("row.text")), "n_chars": F.when(F.col("n_removed") > 0, F.length("left").cast("long")).otherwise(F.col("row.n_chars"))}
+    cut = remove_repeats(docs, 400, as_text=True)
+    kept = cut.where("n_removed = 0 or trim(kept) <> ''")
+    changed = {"text": F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("row.text")), "n_chars": F.when(F.col("n_removed") > 0, F.length("kept").cast("long")).otherwise(F.col("row.n_chars"))}
     return kept.select(*[changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 

@@ -77,3 +77,14 @@ def test_pipeline_keeps_clean_documents(spark, small_dir):
     pieces = corpus_pipeline.packed(spark, docs, small_dir).collect()
     assert {p.doc_id for p in pieces} == {1} and sum(p.length for p in pieces) == pieces[0].doc_tokens
     assert corpus_pipeline.run(spark, small_dir).select("doc_id").distinct().count() > 100
+
+
+def test_one_of_repeated_rows_passes_the_pipeline(spark, small_dir):
+    """Rows repeated with their id, or without any, must not remove each other. Texts are made up for the test."""
+    import corpus_pipeline
+
+    long_text = " ".join(f"word{i}" for i in range(200))
+    rows = [(1, long_text), (1, long_text), (None, long_text + " end"), (None, long_text + " end"), (2, "short one"), (3, None), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'aa' lang", "'x' source", "0L n_chars")
+    kept = corpus_pipeline.one_of_each(spark, docs, small_dir).select("doc_id", "text").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, long_text), (None, long_text + " end"), (2, "short one"), (3, None)], key=str)

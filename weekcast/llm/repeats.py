@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -198,8 +198,11 @@ def _counted_repeats(pieces: DataFrame, length: int) -> DataFrame:
     return runs.selectExpr("bucket", "around", "first as start", "last - first + 1 as count")
 
 
-def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """Each text's bytes outside its spans, how many bytes went, and in how many separate runs."""
+def _without(texts: pa.Array, spans: pa.Array, as_text: bool) -> pa.Array:
+    """Each text's bytes outside its spans, how many bytes went, and in how many separate runs.
+
+    As text, characters of which a cut left only a part are dropped.
+    """
     kept, removed, runs = [], [], []
     for text, cuts in zip(texts, spans):
         data = text.as_buffer().to_pybytes() if text.is_valid else b""
@@ -213,16 +216,8 @@ def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
         kept.append(b"".join(parts))
         removed.append(len(data) - len(kept[-1]))
         runs.append(n)
-    return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64())], ["kept", "n_removed", "n_spans"])
-
-
-def whole_characters(data: Column) -> Column:
-    """UTF-8 text of bytes; characters of which a cut left only a part are dropped."""
-
-    def decode(values: pa.Array) -> pa.Array:
-        return pa.array([(x or b"").decode("utf-8", "ignore") for x in values.to_pylist()], pa.string())
-
-    return arrow_udf(decode, "string")(data)
+    left = pa.array([x.decode("utf-8", "ignore") for x in kept], pa.string()) if as_text else pa.array(kept, pa.binary())
+    return pa.StructArray.from_arrays([left, pa.array(removed, pa.int64()), pa.array(runs, pa.int64())], ["kept", "n_removed", "n_spans"])
 
 
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
@@ -254,17 +249,19 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     return runs.join(marks, ["bucket", "around"]).groupBy("doc_id", "text_key").agg(F.collect_list(F.expr(f"struct(first + start as start, first + start + n + {length - 1} as end)")).alias("spans"))
 
 
-def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, as_text: bool = False) -> DataFrame:
     """``(row, kept, n_removed, n_spans)``: texts without the bytes covered by repeated strings.
 
     A byte goes if a string of ``length`` bytes that covers it also starts anywhere else in any text,
     the same one included; strings are judged on the input, so no copy stays. ``row`` holds the
-    input columns, ``kept`` the bytes left. Null texts are empty; repeated rows repeat each other.
+    input columns, ``kept`` the bytes left, or with ``as_text`` their whole characters. Null texts
+    are empty; repeated rows repeat each other.
     """
     rows = docs.select(F.struct("*").alias("row"))
     spans = repeated_spans(docs, length).withColumnRenamed("doc_id", "of")
     match = F.col("row.doc_id").eqNullSafe(F.col("of")) & (F.xxhash64("row.text") == F.col("text_key"))
-    without = arrow_udf(_without, "struct<kept: binary, n_removed: long, n_spans: long>")
+    kind = "string" if as_text else "binary"
+    without = arrow_udf(lambda texts, cuts: _without(texts, cuts, as_text), f"struct<kept: {kind}, n_removed: long, n_spans: long>").asNondeterministic()  # evaluated once, also under a filter
     return rows.join(spans, match, "left").select("row", without("row.text", "spans").alias("cut")).select("row", "cut.*")
 
 
