@@ -17,14 +17,30 @@ def speech(lang, seed, n=12):
 
 
 def test_language_by_words_then_letters(spark, texts):
-    rows = [(lang, speech(lang, s)) for lang in WORDS for s in range(20)] + [(None, "kala"), ("aa", None)]
-    model = language.fit(spark.createDataFrame(rows, "lang string, text string"))
+    rows = [(s, lang, speech(lang, s)) for lang in WORDS for s in range(20)] + [(98, None, "kala"), (99, "aa", None)]
+    model = language.fit(spark.createDataFrame(rows, "doc_id long, lang string, text string"))
     docs = texts([speech("aa", 99), "GROFT! 12", "munasoka", "strumdrasp", None, "", "12 %%"])
     found = [r.f for r in docs.select(language.detect_language(docs, model).alias("f")).collect()]
     assert [f.lang for f in found] == ["aa", "bb", "aa", "bb", "und", "und", "und"]
     assert all(0 <= f.score <= 1 for f in found)
 
 
+def test_language_learns_from_a_bounded_sample_whatever_the_copies(spark, monkeypatch):
+    """Copies of one text are drawn one by one, and null texts not at all."""
+    monkeypatch.setattr(language, "WordFirstModel", lambda counts: counts)
+    rows = [(i, "aa", [None, "copy", f"text{chr(97 + i % 26)}"][i % 3]) for i in range(6000)]
+    counts = language.fit(spark.createDataFrame(rows, "doc_id long, lang string, text string"), documents_per_language=400)["aa"]
+    assert 140 < counts["copy"] < 260 and 300 < sum(counts.values()) < 500
+
+
+def test_without_labelled_texts_there_is_no_verdict(spark, texts):
+    docs = texts(["kala muna", None])
+    nothing = spark.createDataFrame([(1, None, "kala"), (2, "aa", None)], "doc_id long, lang string, text string")
+    assert language.fit(nothing) is None and toxicity.fit(nothing.selectExpr("doc_id", "text", "try_cast(lang as int) toxic"), "toxic") is None
+    found = docs.select(language.detect_language(docs, None).alias("lang"), toxicity.toxicity(docs, None).alias("toxic")).collect()
+    assert [(r.lang.lang, r.lang.score, r.toxic) for r in found] == [("und", 0.0, 0.0)] * 2
+
+
 def test_toxicity_reaches_unseen_misspellings():
     rand = random.Random(3)
     clean = [" ".join("".join(rand.choices("abdeiklmnorst", k=5)) for _ in range(20)) for _ in range(300)]

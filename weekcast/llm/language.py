@@ -100,20 +100,21 @@ class WordFirstModel:
         return langs, np.concatenate(scores) if scores else np.zeros(0)
 
 
-def fit(labelled: DataFrame, documents_per_language: int = 1500, words_per_language: int = 50_000) -> WordFirstModel:
-    """Learn from ``labelled(lang, text)``, on a sample of about ``documents_per_language`` whole texts of each language.
+def fit(labelled: DataFrame, documents_per_language: int = 1500, words_per_language: int = 50_000) -> WordFirstModel | None:
+    """Learn from ``labelled(doc_id, lang, text)``, on a sample of about ``documents_per_language`` whole texts of each language.
 
-    Rows are chosen by a hash of their text, so reruns learn the same. The ``words_per_language``
-    most frequent words of the sample are kept, ties in alphabetical order. Rows without a language
-    are ignored; at least one labelled word is needed.
+    Rows are chosen by a hash of their id and text, so reruns learn the same, and copies under
+    different ids are drawn one by one. The ``words_per_language`` most frequent words of the sample
+    are kept, ties in alphabetical order. Rows without a language or text are ignored; without any
+    other row there is no model.
     """
-    labelled = labelled.select("lang", "text").where("lang is not null")
+    labelled = labelled.select("doc_id", "lang", "text").where("lang is not null and text is not null")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
-        raise ValueError("no labelled rows to learn from")
+        return None
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, documents_per_language / n)])
-    sample = labelled.where((F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)) < F.element_at(share, F.col("lang")))
-    counted = sample.mapInArrow(_count_words, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    sample = labelled.where((F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) / (1 << 20)) < F.element_at(share, F.col("lang")))
+    counted = sample.select("lang", "text").mapInArrow(_count_words, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
     counts: dict[str, dict[str, int]] = {lang: {} for lang in sizes}
     for row in counted.withColumn("place", place).where(F.col("place") <= words_per_language).collect():
@@ -121,12 +122,15 @@ def fit(labelled: DataFrame, documents_per_language: int = 1500, words_per_langu
     return WordFirstModel(counts)
 
 
-def detect_language(docs: DataFrame, model: WordFirstModel, text: str = "text") -> Column:
+def detect_language(docs: DataFrame, model: WordFirstModel | None, text: str = "text") -> Column:
     """A column ``struct<lang, score>`` for a text column of ``docs``.
 
     ``score`` is the language's share of the probability; a text that is null or has no letter is
-    ``und`` with score 0. Equal scores go to the first language in alphabetical order.
+    ``und`` with score 0, and so is every text without a model. Equal scores go to the first
+    language in alphabetical order.
     """
+    if model is None:
+        return F.struct(F.lit("und").alias("lang"), F.lit(0.0).alias("score"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(texts: pa.Array) -> pa.Array:

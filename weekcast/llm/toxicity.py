@@ -123,25 +123,30 @@ def _distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]
     return pairs // max(len(distinct), 1), pairs % max(len(distinct), 1), distinct.to_pylist()
 
 
-def fit(labelled: DataFrame, label: str, texts: int = 5000) -> SubwordClassifier:
+def fit(labelled: DataFrame, label: str, texts: int = 5000) -> SubwordClassifier | None:
     """Train on about ``texts`` whole texts of ``labelled(doc_id, text, <label>)``, whatever the number of rows.
 
     Rows are chosen by a hash of their id and text, so reruns learn the same, and copies under
-    different ids are drawn one by one. Rows without a label or text are ignored; at least one other
-    row is needed.
+    different ids are drawn one by one. Rows without a label or text are ignored; without any other
+    row there is no model.
     """
     labelled = labelled.where(F.col(label).isNotNull() & F.col("text").isNotNull())
     n = labelled.count()
     if not n:
-        raise ValueError("no labelled texts to learn from")
+        return None
     drawn = F.xxhash64("doc_id", "text")
     share = F.pmod(drawn, F.lit(1 << 40)) / (1 << 40) < texts / n
     rows = labelled.where(share).select("text", F.col(label).cast("int").alias("label")).orderBy(drawn).toArrow()
     return SubwordClassifier(rows["text"].combine_chunks(), np.asarray(rows["label"]))
 
 
-def toxicity(docs: DataFrame, model: SubwordClassifier, text: str = "text") -> Column:
-    """The probability, 0 to 1, that a text is toxic; a null or empty text gets the share of toxic rows learned from."""
+def toxicity(docs: DataFrame, model: SubwordClassifier | None, text: str = "text") -> Column:
+    """The probability, 0 to 1, that a text is toxic.
+
+    A null or empty text gets the share of toxic rows learned from; without a model every text gets 0.
+    """
+    if model is None:
+        return F.lit(0.0)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return arrow_udf(lambda texts: pa.array(shared.value.score(texts)), "double")(F.col(text))
 
