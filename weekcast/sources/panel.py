@@ -58,6 +58,11 @@ CLEAN_COLUMNS = (
 )
 
 
+# The columns that streamed and compacted panels keep.
+PANEL_STREAM_COLUMNS = ("series_id", "week_start", "year", "week_no", "sales", "illness", "tv_spend",
+                        "digital_spend", "search_volume", "loaded_at")
+
+
 def partition_by_series(df: DataFrame, key: str = "series_id") -> DataFrame:
     """Hash-partition rows by series so that per-series work never reshuffles."""
     return df.repartition(key)
@@ -74,6 +79,12 @@ def latest_delivery(raw: DataFrame, key=KEY, version: str = "loaded_at") -> Data
     return raw.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
 
 
+def latest_stored(rows: DataFrame) -> DataFrame:
+    """One row per key of appended deliveries: the latest, the one stored first among equals."""
+    w = Window.partitionBy(*KEY).orderBy(F.col("loaded_at").desc(), "_epoch")
+    return rows.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
+
+
 def type_delivery(df: DataFrame) -> DataFrame:
     """Typed columns: int year, week 53 folded to 52, tv_spend parsed, NaN as NULL."""
     cols = {

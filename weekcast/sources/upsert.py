@@ -1,18 +1,15 @@
 """Merging delivery batches into a stored panel table, safely re-runnable.
 
-The stored table lives under one folder as numbered snapshots. Applying a
-batch reads the current snapshot, merges the cleaned batch on
-(series_id, week_start) and writes the next snapshot; only then is the batch
-recorded as applied, so a stop at any point leaves the last complete snapshot
-in place and a restart resumes after the last recorded batch. A batch is recorded
-by month and content: deliveries that reach a month late are merged by the next
-call, unchanged months are skipped. The merge keeps the set of delivery times
-seen per key, so applying a batch twice changes nothing.
+Each monthly batch is cleaned and appended to the table as an epoch, then recorded as applied, so a
+restart resumes after the last recorded batch. Reads merge the epochs on (series_id, week_start);
+every ``COMPACTED`` batches they are compacted into one snapshot per bucket of series, so that a month
+costs its own size and not that of the table. A batch is recorded by month and content: deliveries
+that reach a month late are merged by the next call, unchanged months are skipped. The merge keeps
+the set of delivery times seen per key, so applying a batch twice changes nothing.
 """
 
 from __future__ import annotations
 
-import json
 import os
 import uuid
 
@@ -21,11 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from weekcast.functions.exprs import utc_date
+from weekcast.sources.buckets import BucketedLog, commit_mark, read_marks
 from weekcast.sources.panel import clean_panel
 
 STORED_COLUMNS = ("series_id", "week_start", "week_no", "sales", "illness", "tv_spend", "digital_spend",
                   "search_volume", "loaded_at")
 KEY = ["series_id", "week_start"]
+COMPACTED = 12
 
 
 def batch_month(ts: F.Column) -> F.Column:
@@ -33,70 +32,12 @@ def batch_month(ts: F.Column) -> F.Column:
     return F.date_format(utc_date(ts), "yyyy-MM")
 
 
-def _fs(spark: SparkSession, path: str):
-    """Hadoop file system and path object for ``path`` (any shared store Spark can reach)."""
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
-
-
-def _read_log(spark: SparkSession, root: str) -> list[str]:
-    """Applied batch labels in order, from one small marker file per batch."""
-    fs, log = _fs(spark, os.path.join(root, "_applied"))
-    if not fs.exists(log):
-        return []
-    entries = []
-    for status in fs.listStatus(log):
-        name = status.getPath().getName()
-        if name.endswith(".json"):
-            stream = fs.open(status.getPath())
-            try:
-                reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-                entries.append(json.loads(reader.readLine()))
-            finally:
-                stream.close()
-    return [e["batch"] for e in sorted(entries, key=lambda e: e["snapshot"])]
-
-
-def _append_log(spark: SparkSession, root: str, batch: str, snapshot: int) -> None:
-    """Record a batch after its snapshot is complete (written then renamed into place)."""
-    fs, final = _fs(spark, os.path.join(root, "_applied", f"{snapshot:06d}.json"))
-    _, tmp = _fs(spark, os.path.join(root, "_applied", f".{snapshot:06d}.json.tmp"))
-    out = fs.create(tmp, True)
-    try:
-        out.write(bytearray(json.dumps({"batch": batch, "snapshot": snapshot}).encode("utf-8")))
-    finally:
-        out.close()
-    fs.rename(tmp, final)
-
-
-def _snapshot_path(root: str, n: int) -> str:
-    return os.path.join(root, f"snapshot={n:06d}")
-
-
-def current_table(spark: SparkSession, root: str) -> DataFrame | None:
-    applied = _read_log(spark, root)
-    if not applied:
-        return None
-    return spark.read.parquet(_snapshot_path(root, len(applied)))
-
-
-def merge_batch(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Stored rows merged with a cleaned batch (see ``clean_batch``); later loaded_at wins per key."""
-    incoming = batch.select(*STORED_COLUMNS, "_seen")
-    if stored is None:
-        merged = incoming
-    else:
-        s = stored.select(*STORED_COLUMNS, F.col("_seen"))
-        joined = s.alias("s").join(incoming.alias("b"), KEY, "full_outer")
-        take_b = F.col("s.loaded_at").isNull() | (F.col("b.loaded_at") > F.col("s.loaded_at"))
-        cols = [
-            F.when(take_b, F.col(f"b.{c}")).otherwise(F.col(f"s.{c}")).alias(c)
-            for c in STORED_COLUMNS
-            if c not in KEY
-        ]
-        seen = F.array_union(F.coalesce(F.col("s._seen"), F.array()), F.coalesce(F.col("b._seen"), F.array()))
-        merged = joined.select(*KEY, *cols, seen.alias("_seen"))
-    return merged.select(*STORED_COLUMNS, "_seen")
+def merge_rows(rows: DataFrame) -> DataFrame:
+    """One row per key: the one delivered last, the stored one among equals, with all delivery times seen."""
+    newest = F.struct("loaded_at", -F.col("_epoch"))
+    values = F.max_by(F.struct(*[c for c in STORED_COLUMNS if c not in KEY], "bucket"), newest)
+    seen = F.array_distinct(F.flatten(F.collect_list("_seen")))
+    return rows.groupBy(*KEY).agg(values.alias("_row"), seen.alias("_seen"), F.max("_epoch").alias("_epoch")).select(*KEY, "_row.*", "_seen", "_epoch")
 
 
 def clean_batch(deliveries: DataFrame) -> DataFrame:
@@ -114,7 +55,8 @@ def stage_batches(raw: DataFrame, root: str) -> DataFrame:
 
 def apply_batches(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     """Apply every month of ``raw`` whose deliveries are not yet recorded, in month order; return the table."""
-    applied = _read_log(spark, root)
+    table, marks = BucketedLog(os.path.join(root, "table"), ["series_id"], merge_rows), os.path.join(root, "_applied")
+    applied = [mark["batch"] for mark in read_marks(spark, marks)]
     staged = stage_batches(raw, root)
     content = F.sum(F.xxhash64(*raw.columns).cast("decimal(38,0)"))
     months = staged.groupBy("_batch").agg(F.count("*").alias("n"), content.alias("digest")).orderBy("_batch").collect()
@@ -122,13 +64,14 @@ def apply_batches(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
         label = f"{month['_batch']} {month['n']} {month['digest']}"
         if label in applied:
             continue
-        n = len(applied)
-        stored = spark.read.parquet(_snapshot_path(root, n)) if n else None
         batch = clean_batch(staged.filter(F.col("_batch") == month["_batch"]).drop("_batch"))
-        merge_batch(stored, batch).repartition("series_id").write.mode("overwrite").parquet(_snapshot_path(root, n + 1))
-        _append_log(spark, root, label, n + 1)
         applied.append(label)
-    return published(spark.read.parquet(_snapshot_path(root, len(applied))))
+        table.append(batch.select(*STORED_COLUMNS, "_seen"), len(applied))
+        commit_mark(spark, marks, len(applied), {"batch": label})
+        if len(applied) % COMPACTED == 0:
+            table.compact(spark)
+    stored = table.read(spark)
+    return published(stored if stored is not None else clean_batch(raw.limit(0)))
 
 
 def published(stored: DataFrame) -> DataFrame:
