@@ -1,25 +1,23 @@
-"""Merging delivery batches into a stored panel table, safely re-runnable.
-
-Each monthly batch is cleaned and appended to the table as an epoch, then recorded as applied, so a
-restart resumes after the last recorded batch. Reads merge the epochs on (series_id, week_start);
-every ``COMPACTED`` batches they are compacted into one snapshot per bucket of series, so that a month
-costs its own size and not that of the table. A batch is recorded by month and content: deliveries
-that reach a month late are merged by the next call, unchanged months are skipped. The merge keeps
-the set of delivery times seen per key, so applying a batch twice changes nothing.
+"""Merging monthly delivery batches into a stored panel table, safely re-runnable.
+
+Each month that is not yet recorded is appended to the table as an epoch and then recorded, so a
+restart goes on after the last recorded month. Reads merge the epochs on (series_id, week_start);
+every ``COMPACTED`` months they are compacted into one snapshot per bucket of series, so that a month
+costs its own size and not that of the table. A month is recorded with its content: deliveries that
+reach it late are merged by the next call, unchanged months are skipped. The merge keeps the set of
+delivery times seen per key, so applying a batch twice changes nothing.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from weekcast.functions.exprs import utc_date
 from weekcast.sources.buckets import BucketedLog, commit_mark, read_marks
-from weekcast.sources.panel import clean_panel
+from weekcast.sources.panel import type_delivery
 
 STORED_COLUMNS = ("series_id", "week_start", "week_no", "sales", "illness", "tv_spend", "digital_spend",
                   "search_volume", "loaded_at")
@@ -40,38 +38,29 @@ def merge_rows(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*KEY).agg(values.alias("_row"), seen.alias("_seen"), F.max("_epoch").alias("_epoch")).select(*KEY, "_row.*", "_seen", "_epoch")
 
 
-def clean_batch(deliveries: DataFrame) -> DataFrame:
-    """The batch's clean panel, with all delivery times of each key in ``_seen``."""
-    seen = deliveries.groupBy(*KEY).agg(F.collect_set("loaded_at").alias("_seen"))
-    return clean_panel(deliveries).join(seen, KEY)
-
-
-def stage_batches(raw: DataFrame, root: str) -> DataFrame:
-    """Split the deliveries once into month folders so each batch reads only its own."""
-    path = os.path.join(root, "incoming", uuid.uuid4().hex[:12])
-    raw.withColumn("_batch", batch_month(F.col("loaded_at"))).write.partitionBy("_batch").parquet(path)
-    return raw.sparkSession.read.schema(StructType([*raw.schema.fields, StructField("_batch", StringType())])).parquet(path)
+def stored_rows(raw: DataFrame) -> DataFrame:
+    """Typed deliveries in the form of the stored table, each with its own delivery time as the only one seen."""
+    return type_delivery(raw).select(*STORED_COLUMNS, F.array("loaded_at").alias("_seen"), batch_month(F.col("loaded_at")).alias("_batch"))
 
 
 def apply_batches(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     """Apply every month of ``raw`` whose deliveries are not yet recorded, in month order; return the table."""
     table, marks = BucketedLog(os.path.join(root, "table"), ["series_id"], merge_rows), os.path.join(root, "_applied")
     applied = [mark["batch"] for mark in read_marks(spark, marks)]
-    staged = stage_batches(raw, root)
     content = F.sum(F.xxhash64(*raw.columns).cast("decimal(38,0)"))
-    months = staged.groupBy("_batch").agg(F.count("*").alias("n"), content.alias("digest")).orderBy("_batch").collect()
-    for month in months:
-        label = f"{month['_batch']} {month['n']} {month['digest']}"
-        if label in applied:
-            continue
-        batch = clean_batch(staged.filter(F.col("_batch") == month["_batch"]).drop("_batch"))
-        applied.append(label)
-        table.append(batch.select(*STORED_COLUMNS, "_seen"), len(applied))
-        commit_mark(spark, marks, len(applied), {"batch": label})
-        if len(applied) % COMPACTED == 0:
+    months = raw.groupBy(batch_month(F.col("loaded_at")).alias("month")).agg(F.count("*").alias("n"), content.alias("digest")).orderBy("month").collect()
+    labels = {month["month"]: f"{month['month']} {month['n']} {month['digest']}" for month in months}
+    new = [month for month, label in labels.items() if label not in applied]
+    if new:
+        epochs = {month: len(applied) + i for i, month in enumerate(new, 1)}
+        number = F.create_map(*[F.lit(x) for pair in epochs.items() for x in pair])[F.col("_batch")]
+        table.append_all(stored_rows(raw).where(F.col("_batch").isin(new)).withColumn("epoch", number).drop("_batch"))
+        for month, epoch in epochs.items():
+            commit_mark(spark, marks, epoch, {"batch": labels[month]})
+        if epochs[new[-1]] // COMPACTED > len(applied) // COMPACTED:
             table.compact(spark)
     stored = table.read(spark)
-    return published(stored if stored is not None else clean_batch(raw.limit(0)))
+    return published(stored_rows(raw.limit(0)) if stored is None else stored)
 
 
 def published(stored: DataFrame) -> DataFrame:
