@@ -55,6 +55,34 @@ def test_main_text_without_article_markup():
     assert [pages.main_text(p) for p in (None, "", "<nav>x</nav>", "<p>a<br>b", "plain")] == ["", "", "", "a b", "plain"]
 
 
+def test_comments_go_and_sections_with_telling_names_stay():
+    """Pages are made up for the test."""
+    comment = "<article><p>A reader's quite long comment.</p></article>"
+    story = "<p>The first paragraph of a long enough story.</p><section class='social-history'><p>On social history.</p></section>"
+    want = "The first paragraph of a long enough story.\nOn social history."
+    assert pages.main_text(f"<main><article>{story}{comment}</article></main>") == want
+    assert pages.main_text(f"<main><div class=has-sidebar>{story}</div><article class='comment user-comment'><p>{'Comment ' * 9}</p></article></main>") == want
+    assert pages.main_text(f"<div>{story}<div class='ad-slot top'>Buy</div><p>End.</p></div><div id=site-footer>Imprint</div><p>(c)</p>") == want + "\nEnd."
+
+
+def test_passages_equal_a_plain_search():
+    """Lines belong together if fewer blank ones than a window lie between them."""
+    random = np.random.default_rng(4)
+    for _ in range(300):
+        length = random.integers(0, 60, random.integers(1, 40)) * (random.random() < random.random(40)[0])
+        length = length * (random.random(len(length)) < 0.4)
+        groups = []
+        for i in np.flatnonzero(length).tolist():
+            if groups and i - groups[-1][-1] <= pages.WINDOW:
+                groups[-1].append(i)
+            else:
+                groups.append([i])
+        heights = [max(sum(length[j : j + pages.WINDOW]) for j in range(g[0], g[-1] + 1)) for g in groups]
+        highest = max([sum(length[j : j + pages.WINDOW]) for j in range(len(length))])
+        want = [(g[0], g[-1] + 1) for g, h in zip(groups, heights) if 4 * h >= highest]
+        assert not length.any() or pages.passages(length) == want
+
+
 def test_preferences_share_the_longest_prefix(spark):
     kind = "conv_id long, turn int, role string, text string, prompt string"
     rows = [(1, 0, "user", "hi", "x"), (1, 0, "user", "hi", "x"), (1, 1, "assistant", "yes", "x"), (2, 0, "user", None, "x"), (3, None, None, "q", "x")]

@@ -26,24 +26,33 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]
 #: Elements that stay within a line of text.
 _INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rt rp s samp small span strike strong sub sup time tt u var wbr".split())
 _EMPTY = set("area base br col embed hr img input link meta source track wbr".split())
-#: Elements beside the article, by tag and by words in their class, id or role.
+#: Elements beside the article, by tag and by the words of a name in their class, id or role.
 _ASIDE = set("nav footer aside form button dialog menu".split())
 _ASIDE_NAMES = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus "
     "footer masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo related replies search share sharing sidebar "
     "social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that such names may add; a name with any other word, as in "social-history", says nothing.
+_LAYOUT_NAMES = set(
+    "area bar block body bottom box buttons container content entry form global header icons inner item items left links list main message outer page panel "
+    "post posts primary right section secondary site slot small thread top unit user wrap wrapper".split()
+)
+#: Those of them that end a passage; text goes on behind the others.
+_ENDS = set("nav footer header comment comments complementary contentinfo disqus footer menu navbar navigation pagination replies".split())
 
 
 @dataclass
 class Line:
     text: str
     linked: int
-    article: bool
 
 
 def page_lines(page: str) -> list[Line]:
-    """A page's text, one line for each block; what stands beside the article leaves blank lines."""
+    """A page's text, one line for each block, without what stands beside the article.
+
+    Menus, headers, footers and comments leave blank lines; adverts and the like leave nothing.
+    """
     lines: list[Line] = []
     text: list[str] = []
     linked = links = article = 0
@@ -52,7 +61,7 @@ def page_lines(page: str) -> list[Line]:
     def end_line() -> None:
         nonlocal linked
         if words := " ".join(html.unescape("".join(text)).split()):
-            lines.append(Line(words, linked, article > 0))
+            lines.append(Line(words, linked))
         text.clear()
         linked = 0
 
@@ -77,45 +86,60 @@ def page_lines(page: str) -> list[Line]:
         else:
             end_line()
             links = 0
-        if name in ("article", "main"):
+        if not closing and name not in _EMPTY and name not in ("html", "body", "main"):
+            beside = _beside(name, token[4], article)
+            if beside and re.search(rf"</{name}\s*>", page[done:], re.I):
+                hidden, depth = name, 1
+                if name not in _INLINE and beside & _ENDS:
+                    lines += [Line("", 0)] * WINDOW
+                continue
+        if name == "article":
             article = max(0, article + (-1 if closing else 1))
-        elif not closing and name not in _EMPTY and name != "body" and _beside(name, token[4], article) and re.search(rf"</{name}\s*>", page[done:], re.I):
-            hidden, depth = name, 1
-            if name not in _INLINE:
-                lines += [Line("", 0, False)] * WINDOW
     if not hidden:
         text.append(page[done:])
     end_line()
     return lines
 
 
-def _beside(name: str, attributes: str, article: int) -> bool:
+def _beside(name: str, attributes: str, article: int) -> set[str]:
+    """What marks an element as standing beside the article; an article within an article is a reader's comment."""
+    if name == "article" and article:
+        return {"comment"}
     if name in _ASIDE or name == "header" and not article:
-        return True
-    named = " ".join(filter(None, (x for found in _NAMES.findall(attributes) for x in found))) if attributes else ""
-    return bool(_ASIDE_NAMES & set(re.split(r"[^a-z]+", named.lower())))
+        return {name}
+    for found in _NAMES.findall(attributes) if attributes else ():
+        for given in "".join(found).lower().split():
+            words = {w for w in re.split(r"[^a-z]+", given) if w}
+            if words & _ASIDE_NAMES and words <= _ASIDE_NAMES | _LAYOUT_NAMES:
+                return words & _ASIDE_NAMES
+    return set()
 
 
-def main_text(page: str | None) -> str:
-    """The article of a page, its blocks joined by line breaks; empty if there is none.
+def passages(length: np.ndarray) -> list[tuple[int, int]]:
+    """Stretches of lines between a surge and a dive of text, given each line's length.
 
-    Text lengths are summed over ``WINDOW`` neighbouring lines. A passage begins where the sum
-    surges from nothing and ends where it dives to nothing. Where the page marks an article, only its
-    lines count. Elsewhere lines that are mostly links count as blank, and a passage is kept if its
-    highest sum is at least a quarter of the page's.
+    Lengths are summed over ``WINDOW`` neighbouring lines. A passage begins where the sum surges from
+    nothing and ends where it dives to nothing, so fewer blank lines than a window do not end it. It
+    is kept if its highest sum is at least a quarter of the page's.
     """
-    lines = page_lines(page or "")
-    marked = any(line.article and line.text for line in lines)
-    length = np.array([len(x.text) * (x.article if marked else 2 * x.linked <= len(x.text)) for x in lines], np.int64)
-    if not length.any():
-        return ""
     sums = np.convolve(length, np.ones(WINDOW, np.int64))[WINDOW - 1 :]  # of a line and those after it
     before = np.convolve(length, np.ones(WINDOW, np.int64))[: len(length)]
     dense = (length > 0) | (sums > 0) & (before > 0)
     surge = np.flatnonzero(dense & ~np.append(False, dense[:-1]))
     dive = np.flatnonzero(dense & ~np.append(dense[1:], False)) + 1
-    kept = [(a, b) for a, b in zip(surge, dive) if marked or 4 * sums[a:b].max() >= sums.max()]
-    return "\n".join(lines[i].text for a, b in kept for i in range(a, b) if length[i])
+    return [(a, b) for a, b in zip(surge.tolist(), dive.tolist()) if 4 * sums[a:b].max() >= sums.max()]
+
+
+def main_text(page: str | None) -> str:
+    """The article of a page, its blocks joined by line breaks; empty if there is none.
+
+    The article is the text in the page's ``passages``. Lines that are mostly links count as blank.
+    """
+    lines = page_lines(page or "")
+    length = np.array([len(x.text) * (2 * x.linked <= len(x.text)) for x in lines], np.int64)
+    if not length.any():
+        return ""
+    return "\n".join(lines[i].text for a, b in passages(length) for i in range(a, b) if length[i])
 
 
 def article_text(page: Column) -> Column:
