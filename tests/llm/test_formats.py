@@ -80,7 +80,8 @@ def test_passages_equal_a_plain_search():
         heights = [max(sum(length[j : j + pages.WINDOW]) for j in range(g[0], g[-1] + 1)) for g in groups]
         highest = max([sum(length[j : j + pages.WINDOW]) for j in range(len(length))])
         want = [(g[0], g[-1] + 1) for g, h in zip(groups, heights) if 4 * h >= highest]
-        assert not length.any() or pages.passages(length) == want
+        found = [(a + int(np.argmax(length[a:b] > 0)), b) for a, b in pages.passages(length)]  # without blank lines before
+        assert not length.any() or found == want
 
 
 def test_preferences_share_the_longest_prefix(spark):

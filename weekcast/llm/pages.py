@@ -123,8 +123,7 @@ def passages(length: np.ndarray) -> list[tuple[int, int]]:
     is kept if its highest sum is at least a quarter of the page's.
     """
     sums = np.convolve(length, np.ones(WINDOW, np.int64))[WINDOW - 1 :]  # of a line and those after it
-    before = np.convolve(length, np.ones(WINDOW, np.int64))[: len(length)]
-    dense = (length > 0) | (sums > 0) & (before > 0)
+    dense = sums > 0
     surge = np.flatnonzero(dense & ~np.append(False, dense[:-1]))
     dive = np.flatnonzero(dense & ~np.append(dense[1:], False)) + 1
     return [(a, b) for a, b in zip(surge.tolist(), dive.tolist()) if 4 * sums[a:b].max() >= sums.max()]
