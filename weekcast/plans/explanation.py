@@ -9,12 +9,13 @@ from weekcast.operators import attribution as shap
 from weekcast.operators import features as feat
 from weekcast.operators.association import bin_columns, chi_square, contingency_cells, phik_matrix
 from weekcast.operators.boxcox import boxcox_transform
+from weekcast.operators.lags import lag_screen, series_correlations
 from weekcast.operators.permutation import permutation_importance
 from weekcast.operators.ranking import equal_groups, global_rank, top_k
 from weekcast.operators.series import lag, series_window
 from weekcast.operators.trees import Ensemble, ensemble_expr
 from weekcast.plans.common import bank, output_dir, panel, stage
-from weekcast.session import ensure_checkpoint_dir
+from weekcast.session import ensure_checkpoint_dir, ship_package
 
 KEYS = ["series_id", "week_start"]
 FEATURES = list(feat.EXPLAIN_FEATURES)
@@ -315,3 +316,9 @@ def driver_explanation_run(spark: SparkSession, data_dir: str) -> DataFrame:
     matrix = phik_matrix(association_rows(rows, model), [*FEATURES, "prediction"])
     ranked_matrix(matrix).write.mode("overwrite").parquet(out + "/association")
     return summary(attr).select("rank", "feature", "mean_abs_phi")
+
+
+def driver_lag_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely each measure, 1 to 20 weeks earlier, goes with sales growth; every series' correlations are written."""
+    out = output_dir(ship_package(spark), "driver_lag_screen")
+    return lag_screen(stage(series_correlations(panel(spark, data_dir)), out + "/correlations"))
