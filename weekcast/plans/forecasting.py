@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from weekcast.operators import forecast as fc
 from weekcast.operators import timeline
 from weekcast.operators.series import ILLNESS_HORIZONS, SALES_HORIZONS
-from weekcast.operators.trees import model_name
+from weekcast.operators.trees import Ensemble, model_name
 from weekcast.plans.common import DEFAULT_CUTOFF, bank, output_dir, panel, stage
+from weekcast.session import materialize
 from weekcast.sources.forecast_csv import read_forecast_csv, write_forecast_csv
 from weekcast.sources.tables import read_table
 
@@ -30,15 +31,19 @@ def forecast_illness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stored_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean panel's columns for forecasts, written once for jobs that read them several times."""
+    columns = ("series_id", "product_id", "week_start", "week_no", "sales", "illness", "search_volume")
+    return materialize(panel(spark, data_dir).select(*columns), "panel")
+
+
 def closed_form_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fc.closed_form_forecast(panel(spark, data_dir))
+    return fc.closed_form_forecast(stored_panel(spark, data_dir))
 
 
-def backtest(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+def backtest(p: DataFrame, models: dict[str, Ensemble], cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Forecasts made as of ``cutoff`` paired with the actual sales of their weeks."""
-    p = panel(spark, data_dir)
-    hidden = fc.mask_after(p, cutoff)
-    f = fc.forecast_sales(hidden, bank(spark, data_dir, SALES_MODELS))
+    f = fc.forecast_sales(fc.mask_after(p, cutoff), models)
     actual = p.select("series_id", "week_start", F.col("sales").alias("actual"))
     return f.join(actual, ["series_id", "week_start"], "left").select(
         "series_id", "horizon", "week_start", "forecast", "actual"
@@ -46,11 +51,11 @@ def backtest(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -
 
 
 def cutoff_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return backtest(spark, data_dir)
+    return backtest(stored_panel(spark, data_dir), bank(spark, data_dir, SALES_MODELS))
 
 
 def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    bt = backtest(spark, data_dir)
+    bt = cutoff_backtest(spark, data_dir)
     m = bt.groupBy("series_id").agg(*fc.accuracy(F.col("actual"), F.col("forecast")))
     return fc.with_score(m).select(
         "series_id",
@@ -65,8 +70,8 @@ def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accuracy_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest accuracy pooled per product (the product of each series' latest row)."""
-    bt = backtest(spark, data_dir)
-    p = panel(spark, data_dir)
+    p = stored_panel(spark, data_dir)
+    bt = backtest(p, bank(spark, data_dir, SALES_MODELS))
     latest_product = p.groupBy("series_id").agg(F.max_by("product_id", "week_start").alias("product_id"))
     products = read_table(spark, data_dir, "products").select("product_id", "product_code")
     rows = bt.join(latest_product, "series_id").join(products, "product_id", "left")
@@ -89,7 +94,7 @@ def accuracy_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accuracy_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
-    bt = backtest(spark, data_dir)
+    bt = cutoff_backtest(spark, data_dir)
     m = bt.groupBy("horizon").agg(*fc.accuracy(F.col("actual"), F.col("forecast")))
     return fc.with_score(m).select(
         F.col("horizon").cast("int"),
