@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf
 
 from weekcast.functions.exprs import nan_to_null, ratio
 from weekcast.operators.series import growth_ratio, series_window
@@ -19,10 +18,6 @@ MEASURES = (
     "radio_spend", "search_volume", *[f"competitor_{i}" for i in range(1, COMPETITORS + 1)],
 )
 MAX_LAG = 20
-#: Series whose rows are compared at once within a task.
-SERIES_AT_ONCE = 256
-FOUND = "array<struct<measure: int, lag: int, n: long, r: double>>"
-_KIND = pa.list_(pa.struct([("measure", pa.int32()), ("lag", pa.int32()), ("n", pa.int64()), ("r", pa.float64())]))
 
 
 def lagged_correlations(growth: np.ndarray, measures: np.ndarray, starts: np.ndarray, lag: int) -> tuple[np.ndarray, np.ndarray]:
@@ -49,21 +44,32 @@ def lagged_correlations(growth: np.ndarray, measures: np.ndarray, starts: np.nda
 
 
 def _correlate(max_lag: int):
-    def correlate(series: pa.Array) -> pa.Array:
-        out = []
-        for begin in range(0, len(series), SERIES_AT_ONCE):
-            block = series.slice(begin, SERIES_AT_ONCE)
-            starts = np.concatenate([[0], np.cumsum(block.value_lengths().to_numpy(zero_copy_only=False))])[:-1].astype(np.int64)
-            rows = block.flatten()
-            growth = rows.field("growth").to_numpy(zero_copy_only=False)
-            measures = rows.field("measures").flatten().to_numpy(zero_copy_only=False).reshape(len(growth), -1)
-            found: list[list[dict]] = [[] for _ in starts]
-            for lag in range(1, max_lag + 1):
-                n, r = lagged_correlations(growth, measures, starts, lag)
-                for s, m in zip(*np.nonzero(~np.isnan(r))):
-                    found[s].append({"measure": m, "lag": lag, "n": n[s, m], "r": r[s, m]})
-            out += found
-        return pa.array(out, _KIND)
+    """Correlations of whole series, from batches of rows in which series follow one another."""
+
+    def of_series(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(held).combine_chunks()
+        if not len(rows):
+            return
+        starts = np.flatnonzero(rows["begins"].to_numpy())
+        growth = rows["growth"].to_numpy()
+        measures = rows["measures"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(growth), -1)
+        ids = rows["series_id"].combine_chunks().take(pa.array(starts))
+        for lag in range(1, max_lag + 1):
+            n, r = lagged_correlations(growth, measures, starts, lag)
+            s, m = np.nonzero(~np.isnan(r))
+            found = [ids.take(pa.array(s)), pa.array(m, pa.int32()), pa.array(np.full(len(s), lag), pa.int32()), pa.array(n[s, m]), pa.array(r[s, m])]
+            yield pa.RecordBatch.from_arrays(found, ["series_id", "measure", "lag", "n", "r"])
+
+    def correlate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            begins = np.flatnonzero(batch.column("begins").to_numpy(zero_copy_only=False))
+            if len(begins):
+                yield from of_series([*held, batch.slice(0, begins[-1])])
+                held, batch = [], batch.slice(begins[-1])
+            held.append(batch)
+        if held:
+            yield from of_series(held)
 
     return correlate
 
@@ -71,13 +77,21 @@ def _correlate(max_lag: int):
 def series_correlations(panel: DataFrame, measures: Sequence[str] = MEASURES, max_lag: int = MAX_LAG) -> DataFrame:
     """``(series_id, measure, lag, n, r)`` wherever sales growth and the lagged measure correlate at all.
 
-    A series has one row for each week of the calendar at most, so its rows travel together.
+    Rows reach Python in the order of series and weeks, and a task holds one batch of them at a time,
+    however many series it has.
     """
     panel = panel.withColumns({f"competitor_{i}": F.get("competitor_spend", F.lit(i - 1)) for i in range(1, COMPETITORS + 1)})
     values = F.array(*[nan_to_null(F.col(m).cast("double")) for m in measures])
-    rows = panel.select("series_id", F.struct("week_start", nan_to_null(growth_ratio("sales", series_window())).alias("growth"), values.alias("measures")).alias("row"))
-    series = rows.groupBy("series_id").agg(F.array_sort(F.collect_list("row")).alias("rows"))
-    found = series.select("series_id", F.inline(arrow_udf(_correlate(max_lag), FOUND)("rows")))
+    w = series_window()
+    rows = panel.select(
+        "series_id",
+        "week_start",
+        (F.row_number().over(w) == 1).alias("begins"),
+        nan_to_null(growth_ratio("sales", w)).alias("growth"),
+        values.alias("measures"),
+    ).sortWithinPartitions("series_id", "week_start")
+    kind = panel.schema["series_id"].dataType.simpleString()
+    found = rows.drop("week_start").mapInArrow(_correlate(max_lag), f"series_id {kind}, measure int, lag int, n long, r double")
     names = F.array(*map(F.lit, measures))
     return found.withColumn("measure", F.get(names, F.col("measure")))
 
