@@ -2,20 +2,27 @@
 
 import datetime as dt
 import math
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from weekcast.operators import forecast as fc
+from weekcast.operators.features import illness_features
 from weekcast.operators.lags import MEASURES, lag_screen, series_correlations
 from weekcast.operators.quantiles import exact_quantiles
 from weekcast.operators.trees import Ensemble, Node, Tree, model_name
+from weekcast.plans import ranges
 from weekcast.plans.ranges import ratio_ranges, trials, with_ranges
 
 START = dt.date(2022, 1, 3)
 
 
+def plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def week(k):
     return START + dt.timedelta(days=7 * k)
 
@@ -54,6 +61,19 @@ def test_trials_equal_separate_backtests(spark):
         assert sorted(map(tuple, same.collect())) == sorted(map(tuple, alone.collect())) != []
 
 
+def test_tasks_of_trials_are_as_many_as_their_rows_need(spark, monkeypatch):
+    monkeypatch.setattr(ranges, "TRIAL_ROWS", 10)
+    rows = [(s, week(k), k + 1, 1.0, 1.0, 1.0) for s in range(20) for k in range(20)]
+    p = spark.createDataFrame(rows, "series_id long, week_start date, week_no int, sales double, illness double, search_volume double")
+    made = trials(p, seasonal_bank(), [str(week(9)), str(week(12))])
+    assert re.findall(r"hashpartitioning\(series_id#\d+L?, (\d+)\), REPARTITION_BY_NUM", plan(made)) == ["80"]
+
+
+def test_series_are_sorted_once_while_their_rows_are_narrow(spark):
+    p = spark.createDataFrame([(1, week(0), 1, 5.0)], "series_id long, week_start date, week_no int, illness double")
+    assert len(re.findall(r"\bSort \[", plan(illness_features(p)))) == 1
+
+
 def test_ranges_come_from_ratios_and_their_coverage_from_earlier_ones(spark):
     early, last = week(0), week(10)
     rows = [(early, 1, 1, week(1), 10.0, 10.0 * k) for k in range(1, 6)]  # ratios 1 to 5, known at the last cutoff
@@ -84,6 +104,7 @@ def test_lagged_correlations_equal_pair_by_pair_counting(spark):
     p = spark.createDataFrame(rows, "series_id long, week_start date, sales double, tv_spend double, competitor_spend array<double>")
     p = p.withColumns({m: F.lit(None).cast("double") for m in others})
     found = series_correlations(p)
+    assert "collect_list" not in plan(found)  # a task never gathers the rows of many series
     got = {(r["series_id"], r["measure"], r["lag"]): (r["n"], r["r"]) for r in found.collect()}
     expected = {}
     for s, (sales, measures) in plain.items():

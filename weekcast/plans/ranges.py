@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,21 +15,24 @@ from weekcast.operators.series import series_window
 from weekcast.operators.trees import Ensemble
 from weekcast.plans.common import DEFAULT_CUTOFF, bank, output_dir, panel, stage
 from weekcast.plans.forecasting import SALES_MODELS
-from weekcast.sources.panel import partition_by_series
 
 #: Every fourth week of the last year with observed sales.
 CUTOFFS = tuple(str(dt.date.fromisoformat(DEFAULT_CUTOFF) - dt.timedelta(days=28 * k)) for k in reversed(range(13)))
 #: Eight of ten values lie between these shares of all ratios.
 SHARES = {"low": 0.1, "high": 0.9}
+#: About how many rows, over all trials, a task sorts.
+TRIAL_ROWS = 2_000_000
 
 
 def trials(p: DataFrame, models: dict[str, Ensemble], cutoffs: Sequence[str] = CUTOFFS) -> DataFrame:
     """The forecasts made as of each of ``cutoffs``, with the actual sales of their weeks.
 
-    A trial sees no value after its cutoff. All trials of a series stay in the task that holds the series.
+    A trial sees no value after its cutoff. All trials of a series stay in the task that holds the series,
+    so tasks are as many as the rows of all trials need, not just those of the panel.
     """
     measures = ("sales", "illness", "search_volume")
-    known = partition_by_series(p.select("series_id", "week_start", "week_no", *measures))
+    tasks = max(p.sparkSession.sparkContext.defaultParallelism, math.ceil(p.count() * len(cutoffs) / TRIAL_ROWS))
+    known = p.select("series_id", "week_start", "week_no", *measures).repartition(tasks, "series_id")
     dates = F.array(*[F.lit(c).cast("date") for c in cutoffs])
     # The first row after a cutoff stays without its measures: it is the week that follows the anchor.
     since = F.coalesce(F.lag("week_start", 1).over(series_window()), F.col("week_start"))
