@@ -20,7 +20,7 @@ from weekcast.session import materialize
 
 BITS = 64
 #: Variants that one task holds at a time.
-VARIANTS_AT_ONCE = 1 << 23
+VARIANTS_AT_ONCE = 1 << 20
 
 
 def text_fingerprints(texts: pa.Array, shingle: int) -> np.ndarray:
@@ -86,12 +86,14 @@ def _link_balls(batches: Iterator[pa.RecordBatch], prefix_bits: int, distance: i
         for part in range(1 << passes):
             variants, owners, rims = [], [], []
             for k, mask in enumerate(masks):
-                own = np.flatnonzero(flips <= reach - k)
-                made = low[own][:, None] ^ mask[None, :]
-                inside = slice(None) if not passes else (made >> np.uint64(low_bits - passes)) == part
-                variants.append(made[inside].ravel())
-                owners.append(np.broadcast_to(own[:, None], made.shape)[inside].ravel())
-                rims.append(np.broadcast_to((flips[own] + k > distance // 2)[:, None], made.shape)[inside].ravel())
+                fitting = np.flatnonzero(flips <= reach - k)
+                step = max(1, VARIANTS_AT_ONCE // len(mask))
+                for own in (fitting[i : i + step] for i in range(0, len(fitting), step)):
+                    made = low[own][:, None] ^ mask[None, :]
+                    inside = slice(None) if not passes else (made >> np.uint64(low_bits - passes)) == part
+                    variants.append(made[inside].ravel())
+                    owners.append(np.broadcast_to(own[:, None], made.shape)[inside].ravel())
+                    rims.append(np.broadcast_to((flips[own] + k > distance // 2)[:, None], made.shape)[inside].ravel())
             variants, owners, rims = np.concatenate(variants), np.concatenate(owners), np.concatenate(rims)
             ranked = np.sort(variants)
             met = ranked[1:][ranked[1:] == ranked[:-1]]
