@@ -76,6 +76,11 @@ def test_scorers_agree_with_traversal(rows):
         assert r["p2"] == pytest.approx(expected, abs=1e-12)
 
 
+def test_walking_scores_many_rows_at_a_time(rows):
+    plan = rows.select(ensemble_walk_expr(small_ensemble()))._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" in plan and "lambda" not in plan
+
+
 def test_attributions_equal_brute_force_and_add_up(rows):
     ens = small_ensemble()
     feats = ["a", "b", "c"]

@@ -35,8 +35,8 @@ def horizon_predictions(rows: DataFrame, bank: dict[str, Ensemble], prefix: str,
                         keep: Sequence[str]) -> DataFrame:
     """One row per input row and horizon with ``growth_pred`` from model prefix_hHH.
 
-    All horizons are scored in one projection; the walk form keeps the expression
-    small however many models the bank holds.
+    All horizons are scored in one projection; the walk form generates no code for
+    nodes, however many models the bank holds.
     """
     preds = []
     for h in range(1, horizons + 1):

@@ -19,6 +19,8 @@ import math
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -158,68 +160,42 @@ def ensemble_expr(ens: Ensemble, value_of: Callable[[str], str] | None = None) -
     return F.expr(ensemble_sql(ens, value_of or sql_name))
 
 
-def tree_depth(tree: Tree) -> int:
-    def depth(node_id: int) -> int:
-        node = tree.nodes[node_id]
-        if node.feature is None:
-            return 0
-        return 1 + max(depth(node.left), depth(node.right))
-
-    return depth(0)
+def ensemble_walk_expr(ens: Ensemble, value_of: Callable[[str], str] | None = None) -> Column:
+    """Prediction of an ensemble by walking its nodes with many rows at a time.
 
+    Each node's test is one vector operation on a batch of rows. No code is generated
+    for the nodes, so many large models can be scored in one projection.
+    """
+    value_of = value_of or sql_name
+    features = sorted(ens.split_features())
+    slot = {f: i for i, f in enumerate(features)}
 
-def _int_array(values) -> str:
-    return "array(" + ", ".join(str(int(v)) for v in values) + ")"
+    def nested(tree: Tree, node_id: int):
+        node = tree.nodes[node_id]
+        if node.feature is None:
+            return node.leaf_value
+        return slot[node.feature], node.threshold, nested(tree, node.left), nested(tree, node.right)
 
+    trees = [(t.weight, nested(t, 0)) for t in ens.trees]
 
-def _double_array(values) -> str:
-    return "array(" + ", ".join(sql_double(v) for v in values) + ")"
+    def score(*columns: pa.Array) -> pa.Array:
+        missing = [np.asarray(c.is_null()) for c in columns]
+        values = [c.to_numpy(zero_copy_only=False) for c in columns]
 
+        def reached(node):
+            if not isinstance(node, tuple):
+                return node
+            i, threshold, left, right = node
+            # As in SQL, NaN is greater than any number.
+            return np.where(missing[i] | (values[i] <= threshold), reached(left), reached(right))
 
-def ensemble_walk_expr(ens: Ensemble, value_of: Callable[[str], str] | None = None) -> Column:
-    """Prediction of an ensemble by walking node arrays with higher-order functions.
+        total = np.zeros(len(columns[0]))
+        for weight, root in trees:
+            total += weight * reached(root)
+        return pa.array(total, from_pandas=True)
 
-    Each tree becomes literal arrays (feature slot, threshold, children, leaf
-    value) and a row descends ``depth`` steps with ``aggregate``. The expression
-    grows with the tree depth, not the node count, so many large models can be
-    scored in one projection without exceeding generated-code limits.
-    """
-    value_of = value_of or sql_name
-    if not ens.trees:
-        return F.lit(0.0)
-    features = sorted(ens.split_features())
-    slot = {f: i + 1 for i, f in enumerate(features)}
-    structs = []
-    max_depth = 0
-    for tree in ens.trees:
-        ids = sorted(tree.nodes)
-        pos = {nid: i for i, nid in enumerate(ids)}
-        nodes = [tree.nodes[i] for i in ids]
-        structs.append(
-            "named_struct("
-            f"'w', {sql_double(tree.weight)}, 'root', {pos[0]}, "
-            f"'f', {_int_array(slot[n.feature] if n.feature else 0 for n in nodes)}, "
-            f"'t', {_double_array(n.threshold if n.feature else 0.0 for n in nodes)}, "
-            f"'l', {_int_array(pos[n.left] if n.feature else 0 for n in nodes)}, "
-            f"'r', {_int_array(pos[n.right] if n.feature else 0 for n in nodes)}, "
-            f"'v', {_double_array(n.leaf_value if n.feature is None else 0.0 for n in nodes)})"
-        )
-        max_depth = max(max_depth, tree_depth(tree))
-    if features:
-        values = "array(" + ", ".join(f"CAST({value_of(f)} AS DOUBLE)" for f in features) + ")"
-    else:
-        values = "array(0.0D)"
-    slot_of = "element_at(tr.f, node + 1)"
-    value = f"element_at(xs, greatest({slot_of}, 1))"
-    step = (
-        f"IF({slot_of} = 0, node, IF({value} IS NULL OR {value} <= element_at(tr.t, node + 1), "
-        "element_at(tr.l, node + 1), element_at(tr.r, node + 1)))"
-    )
-    end = f"aggregate(sequence(1, {max_depth}), tr.root, (node, i) -> {step})" if max_depth else "tr.root"
-    walk = f"aggregate(array({', '.join(structs)}), 0.0D, (acc, tr) -> acc + tr.w * element_at(tr.v, {end} + 1))"
-    # The row's feature values are bound once as ``xs`` by folding over a
-    # one-element array, instead of rebuilding the array at every step.
-    return F.expr(f"aggregate(array({values}), 0.0D, (unused, xs) -> {walk})")
+    inputs = [F.expr(f"CAST({value_of(f)} AS DOUBLE)") for f in features]
+    return F.arrow_udf(score, "double")(*(inputs or [F.lit(0.0)]))
 
 
 def predict(df: DataFrame, ens: Ensemble, output: str = "prediction") -> DataFrame:

@@ -21,7 +21,7 @@ def max_abs_differences(rows: DataFrame, given: dict, reloaded: dict, names: lis
     """Largest |reloaded - given| prediction per model over every row of ``rows``.
 
     The given ensembles are scored as CASE WHEN expressions and the reloaded ones
-    by walking their node arrays, so the check covers storage and both scorers.
+    by walking their nodes, so the check covers storage and both scorers.
     A few models are compared per pass to keep each generated projection small.
     """
     out: dict[str, float] = {}
