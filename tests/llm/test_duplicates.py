@@ -87,6 +87,21 @@ def test_a_passage_in_many_texts_is_not_sorted_in_one_piece(texts, monkeypatch):
     assert all(r.n_spans == 1 and len(shared.encode()) <= r.n_removed <= len(shared.encode()) + 2 for r in found)
 
 
+def test_buckets_of_a_large_batch_are_sorted_in_small_portions(monkeypatch):
+    sizes, repeated, noise = [], repeats._repeated, np.random.default_rng(5)
+    pieces = [noise.bytes(600) for _ in range(5000)]
+    batch = pa.record_batch([pa.array(np.repeat(np.arange(5000), 2)), pa.array(np.arange(10000)), pa.array([100] * 10000), pa.array([p for p in pieces for _ in range(2)])], ["bucket", "around", "origin", "piece"])
+
+    def measured(texts, origin, length):
+        sizes.append(sum(len(t) for t in texts.to_pylist()))
+        return repeated(texts, origin, length)
+
+    monkeypatch.setattr(repeats, "_repeated", measured)
+    found = pa.Table.from_batches(repeats._sort_buckets(iter([batch]), 400)).to_pydict()
+    assert found == {"bucket": [i // 2 for i in range(10000)], "around": list(range(10000)), "start": [0] * 10000, "count": [201] * 10000}
+    assert sum(sizes) == 6_000_000 and max(sizes) < 1_000_000
+
+
 def test_overlaps_survive_changed_words_and_spare_clean_texts(spark, texts):
     items = [prose(s, 30) for s in range(100, 105)] + ["one two three", None, prose(105, 8)]
     changed = items[1].split()
